@@ -58,7 +58,8 @@ def decode_batches(batches: DataFrame) -> DataFrame:
 
 def registration_periods(provisions: DataFrame) -> DataFrame:
     """Sensor registrations as [valid_from, valid_to) periods per device."""
-    resolved = resolve_last_write(provisions)
+    needed = provisions.select("device_id", "ts", "seq", "lat", "lon", "mapped_sprinkler_id")
+    resolved = resolve_last_write(needed)
     return validity_periods(resolved, ["device_id"], "ts", "valid_to") \
         .withColumnRenamed("ts", "valid_from")
 
@@ -127,7 +128,8 @@ def next_state(prev: Column, high: Column) -> Column:
 
 def state_periods(states: DataFrame) -> DataFrame:
     """Sprinkler state log as [ts, next ts) periods per device (last write wins)."""
-    resolved = resolve_last_write(states)
+    needed = states.select("device_id", "ts", "seq", "type", "lat", "lon", "sprinkler_state")
+    resolved = resolve_last_write(needed)
     return validity_periods(resolved, ["device_id"], "ts", "valid_to")
 
 

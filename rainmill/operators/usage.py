@@ -29,7 +29,8 @@ def window_rows(states: DataFrame, as_of: str, days: int = 30) -> DataFrame:
 
 def on_intervals(states: DataFrame) -> DataFrame:
     """ON intervals of a state log; still-running ones are open (null end)."""
-    rows = resolve_last_write(states).select(
+    needed = states.select("device_id", "ts", "seq", "lat", "lon", "sprinkler_state")
+    rows = resolve_last_write(needed).select(
         "device_id", "ts", "seq", "lat", "lon", "sprinkler_state",
         F.coalesce(F.col("sprinkler_state") != "OFF", F.lit(True)).alias("is_on"))
     with_prev = previous_row(rows, ["device_id"], ["ts"], ["is_on"])

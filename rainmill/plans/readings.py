@@ -66,7 +66,8 @@ def reading_gaps(spark: SparkSession, base_dir: str, hours: int = GAP_HOURS) ->
 def daily_sensor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and UTC day: counts, missing moisture, moisture and temperature stats."""
     (readings,) = tables(spark, base_dir, "soil_readings")
-    return R.daily_stats(resolve_last_write(readings))
+    needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature")
+    return R.daily_stats(resolve_last_write(needed))
 
 
 def daily_zone_conditions(spark: SparkSession, base_dir: str) -> DataFrame:

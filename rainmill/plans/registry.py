@@ -57,7 +57,8 @@ def sensor_registration_periods(spark: SparkSession, base_dir: str) -> DataFrame
 
 def enriched_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     readings, prov = tables(spark, base_dir, "soil_readings", "sensor_provisions")
-    resolved = resolve_last_write(readings)
+    needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature")
+    resolved = resolve_last_write(needed)
     return C.attach_registration(resolved, C.registration_periods(prov), F.col("ts"))
 
 
@@ -126,7 +127,7 @@ def scan_state_range(spark: SparkSession, base_dir: str, start: str = RANGE_STAR
 def sensor_zone_reassignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every re-registration of a sensor to a different sprinkler."""
     (prov,) = tables(spark, base_dir, "sensor_provisions")
-    resolved = resolve_last_write(prov).select("device_id", "ts", "mapped_sprinkler_id")
+    resolved = resolve_last_write(prov.select("device_id", "ts", "seq", "mapped_sprinkler_id"))
     prev = previous_row(resolved, ["device_id"], ["ts"], ["mapped_sprinkler_id"])
     return (prev.where(F.col("prev_ts").isNotNull()
                        & ~F.col("prev_mapped_sprinkler_id").eqNullSafe(F.col("mapped_sprinkler_id")))

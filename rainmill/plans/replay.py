@@ -36,7 +36,8 @@ def replay_scores(spark: SparkSession, base_dir: str,
                                      "sensor_provisions", "weather_responses")
     micros = window_seconds * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros("ts") / micros) * micros)
-    per_sensor = (resolve_last_write(readings)
+    needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature")
+    per_sensor = (resolve_last_write(needed)
                   .withColumn("window_start", start)
                   .groupBy("device_id", "window_start")
                   .agg(F.count(F.lit(1)).alias("n"),
