@@ -18,8 +18,12 @@ def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def write_parts(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a part of a job's output; partitions named by a batch are
-    replaced, not appended, so a retried batch writes nothing twice."""
+    """Write a part of a job's output, replacing what was there.  With
+    ``partition_by`` (a micro-batch id) only the named partitions are
+    replaced, so a retried micro-batch writes nothing twice."""
+    if partition_by:
+        # One task per output partition: one file per batch, not one per task and batch.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

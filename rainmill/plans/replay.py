@@ -93,7 +93,7 @@ def replay_commands(spark: SparkSession, base_dir: str, cutoff: float = C.DEFAUL
     decisions = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
     msgs = C.change_commands(decisions, "window_end", ["device_id", "window_end"])
     out = output_dir(spark, out_dir, "replay_outbox")
-    write_parts(msgs.withColumn("day", F.to_date("window_end")), out, ["day"])
+    write_parts(msgs, out)
     return spark.read.parquet(out).select("device_id", "window_end", "topic", "payload")
 
 
