@@ -32,6 +32,18 @@ def seq_bucket(seq: str | Column, block: int = SEQ_BLOCK) -> Column:
     return F.floor(seq / F.lit(block)).cast("long")
 
 
+def _same_slice(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition of rows to their slice summary.
+
+    Plain equality on (keys, bucket), the same columns the windows partition
+    by, so the large side keeps its partitioning and is not shuffled again.
+    Keys must be non-null.
+    """
+    conds = [rows[k] == summary[f"_k_{k}"] for k in keys] + \
+        [rows["_bucket"] == summary["_k_bucket"]]
+    return reduce(lambda a, c: a & c, conds)
+
+
 def _default_bucket(order: Sequence[str], df: DataFrame) -> Column:
     first = order[0]
     kind = dict(df.dtypes)[first]
@@ -57,9 +69,7 @@ def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     across = F.lead("_edge").over(ws) if forward else F.lag("_edge").over(ws)
     summary = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                              F.col("_bucket").alias("_k_bucket"), across.alias("_across"))
-    joined = b.join(summary, reduce(lambda a, c: a & c,
-                                    [b[k].eqNullSafe(summary[f"_k_{k}"]) for k in keys]
-                                    + [b["_bucket"] == summary["_k_bucket"]]), "left")
+    joined = b.join(summary, _same_slice(b, summary, keys), "left")
     nb = F.coalesce(F.col("_local"), F.col("_across"))
     return joined.select(*[df[c] for c in df.columns],
                          *[nb.getField(c).alias(prefix + c) for c in cols])
@@ -101,9 +111,7 @@ def last_value_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     summary = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                              F.col("_bucket").alias("_k_bucket"),
                              F.last("_last", ignorenulls=True).over(ws).alias("_before"))
-    cond = [b["_bucket"] == summary["_k_bucket"]] + \
-        [b[k].eqNullSafe(summary[f"_k_{k}"]) for k in keys]
-    joined = b.join(summary, reduce(lambda a, c: a & c, cond), "left")
+    joined = b.join(summary, _same_slice(b, summary, keys), "left")
     return joined.select(*[df[c] for c in df.columns],
                          F.coalesce(F.col("_local"), F.col("_before")).alias(out))
 
@@ -127,9 +135,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     summary = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                              F.col("_bucket").alias("_k_bucket"),
                              F.max("_m").over(ws).alias("_before"))
-    cond = [b["_bucket"] == summary["_k_bucket"]] + \
-        [b[k].eqNullSafe(summary[f"_k_{k}"]) for k in keys]
-    joined = b.join(summary, reduce(lambda a, c: a & c, cond), "left")
+    joined = b.join(summary, _same_slice(b, summary, keys), "left")
     return joined.select(*[df[c] for c in df.columns],
                          F.greatest(F.col("_local"), F.col("_before")).alias(out))
 

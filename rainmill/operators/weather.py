@@ -84,3 +84,24 @@ def failure_rate(weather: DataFrame) -> DataFrame:
     ).select("lat", "lon", "responses", "failures",
              (F.col("failures") / F.col("responses")).alias("failure_ratio"),
              "last_ok", "last_failure")
+
+
+def fetch_weather(coords: DataFrame, fetch, fetched_at: str) -> DataFrame:
+    """Call a weather provider once per distinct location, in parallel tasks.
+
+    ``fetch(lat, lon) -> str`` returns the provider's JSON body; it runs inside
+    ``mapInPandas`` over batches of locations, so the request rate follows the
+    number of partitions.  The result has the stored responses' columns;
+    write it once per cycle and read it back, because a retried task would
+    call the provider again and live weather is not repeatable.
+    """
+    import pandas as pd
+
+    def call(batches):
+        for pdf in batches:
+            bodies = [fetch(float(a), float(b)) for a, b in zip(pdf["lat"], pdf["lon"])]
+            yield pd.DataFrame({"lat": pdf["lat"], "lon": pdf["lon"],
+                                "fetched_at": pd.Timestamp(fetched_at), "body": bodies})
+
+    places = coords.select("lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL").distinct()
+    return places.mapInPandas(call, "lat double, lon double, fetched_at timestamp, body string")

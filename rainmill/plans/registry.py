@@ -14,6 +14,7 @@ from rainmill.operators import control as C
 from rainmill.operators.latest import latest_as_of, resolve_last_write
 from rainmill.operators.sequence import previous_row
 from rainmill.plans._common import output_dir, tables
+from rainmill.sources.storage import scan_time_range
 from rainmill.sources.tables import write_table
 
 STATE_AS_OF = "2026-10-15 12:00:00"
@@ -117,10 +118,7 @@ def scan_state_range(spark: SparkSession, base_dir: str, start: str = RANGE_STAR
                      end: str | None = RANGE_END) -> DataFrame:
     """Resolved state rows with start <= ts <= end, or ts = start with no end."""
     (states,) = tables(spark, base_dir, "sprinkler_states")
-    lo = F.lit(start).cast("timestamp")
-    cond = (F.col("ts") == lo) if end is None else \
-        F.col("ts").between(lo, F.lit(end).cast("timestamp"))
-    return resolve_last_write(states.where(cond)).select(
+    return resolve_last_write(scan_time_range(states, start, end)).select(
         "device_id", "ts", "seq", "type", "lat", "lon", "sprinkler_state")
 
 

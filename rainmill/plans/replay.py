@@ -114,3 +114,35 @@ def replay_cutoff_sweep(spark: SparkSession, base_dir: str,
                  F.count(F.when(high, 1)).alias("on_decisions"),
                  F.count(F.when(high != prev_high, 1)).alias("commands"),
                  F.count_distinct(F.when(high, F.col("device_id"))).alias("sprinklers_ever_on")))
+
+
+def replay_vs_command_log(spark: SparkSession, base_dir: str,
+                          cutoff: float = C.DEFAULT_CUTOFF,
+                          window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Per sprinkler and UTC day: commands the backfilled history would have
+    sent next to the valid commands seen on the command topics.
+
+    A day where the two disagree points at a controller that diverged from
+    the stored readings, or at commands lost on the way.
+    """
+    from rainmill.operators.commands import classify_commands
+
+    decisions = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
+    replayed = (decisions.where("changed")
+                .groupBy("device_id", F.to_date("window_end").alias("day"))
+                .agg(F.count(F.lit(1)).alias("replayed"),
+                     F.count(F.when(F.col("sprinkler_state") == "ON", 1)).alias("replayed_on")))
+    commands, things = tables(spark, base_dir, "command_log", "things")
+    logged = (classify_commands(commands, things).where(F.col("outcome") == "command")
+              .groupBy(F.col("zone_sprinkler").alias("device_id"),
+                       F.to_date("received_at").alias("day"))
+              .agg(F.count(F.lit(1)).alias("logged"),
+                   F.count(F.when(F.col("requested_state") == "ON", 1)).alias("logged_on")))
+    both = replayed.join(logged, ["device_id", "day"], "full_outer")
+    return both.select(
+        "device_id", "day",
+        F.coalesce("replayed", F.lit(0)).alias("replayed"),
+        F.coalesce("replayed_on", F.lit(0)).alias("replayed_on"),
+        F.coalesce("logged", F.lit(0)).alias("logged"),
+        F.coalesce("logged_on", F.lit(0)).alias("logged_on"),
+        (F.coalesce("replayed", F.lit(0)) - F.coalesce("logged", F.lit(0))).alias("difference"))
