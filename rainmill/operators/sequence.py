@@ -145,9 +145,14 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
 
     The frame is range-partitioned by the sort; each row's number is its
     position inside its range partition plus the sizes of all earlier
-    partitions (a summary with one row per partition).
+    partitions (a summary with one row per partition).  The sorted frame is
+    checkpointed once (to the shared checkpoint folder) so that the sizes and
+    the positions come from the same range partitioning.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    from rainmill.session import work_dir
+
+    work_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = (sizes.select("_part", (F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))

@@ -146,3 +146,22 @@ def replay_vs_command_log(spark: SparkSession, base_dir: str,
         F.coalesce("logged", F.lit(0)).alias("logged"),
         F.coalesce("logged_on", F.lit(0)).alias("logged_on"),
         (F.coalesce("replayed", F.lit(0)) - F.coalesce("logged", F.lit(0))).alias("difference"))
+
+
+def zone_score_distribution(spark: SparkSession, base_dir: str,
+                            cutoff: float = C.DEFAULT_CUTOFF, band: float = 5.0,
+                            window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Per sprinkler and UTC day: how backfilled window scores sit around the cutoff.
+
+    Many windows within ``band`` of the cutoff, or many switches, point at a
+    zone where a hysteresis band would save valve wear.
+    """
+    decisions = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
+    near = F.abs(F.col("score") - F.lit(cutoff)) <= F.lit(band)
+    return (decisions.groupBy("device_id", F.to_date("window_start").alias("day"))
+            .agg(F.count(F.lit(1)).alias("windows"),
+                 F.min("score").alias("score_min"), F.avg("score").alias("score_mean"),
+                 F.max("score").alias("score_max"),
+                 F.count(F.when(near, 1)).alias("near_cutoff"),
+                 F.count(F.when(F.col("sprinkler_state") == "ON", 1)).alias("on_windows"),
+                 F.count(F.when(F.col("changed"), 1)).alias("switches")))

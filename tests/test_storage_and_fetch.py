@@ -1,5 +1,7 @@
 """Append-then-resolve storage, range scans, provision export and live lookups."""
 
+# Every device, message, payload and weather body in this file is made up for the test.
+
 from __future__ import annotations
 
 import json
