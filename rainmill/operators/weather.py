@@ -65,10 +65,11 @@ def attach_weather(points: DataFrame, periods: DataFrame, at: Column,
     cond = ((points[lat] == w["_w_lat"]) & (points[lon] == w["_w_lon"])
             & in_period(at, w["_w_from"], w["_w_to"]))
     joined = points.join(w, cond, "left")
+    found = F.col("_w_lat").isNotNull()
     return joined.select(
         *[points[c] for c in points.columns],
-        F.coalesce("_w_temp", F.lit(0.0)).alias("temperature"),
-        F.coalesce("_w_hum", F.lit(0.0)).alias("humidity"),
+        F.when(found, F.col("_w_temp")).otherwise(F.lit(0.0)).alias("temperature"),
+        F.when(found, F.col("_w_hum")).otherwise(F.lit(0.0)).alias("humidity"),
         F.coalesce("_w_ok", F.lit(False)).alias("weather_ok"),
     )
 
