@@ -44,8 +44,7 @@ def weather_periods(weather: DataFrame) -> DataFrame:
     Responses fetched in the same instant resolve to the greatest body.
     """
     resolved = greatest_per_group(weather, ["lat", "lon", "fetched_at"], ["body"])
-    periods = validity_periods(resolved, ["lat", "lon"], "fetched_at", "valid_to",
-                               bucket=F.lit(0))
+    periods = validity_periods(resolved, ["lat", "lon"], "fetched_at", "valid_to")
     return parse_responses(periods)
 
 
