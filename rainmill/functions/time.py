@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEVICE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DEVICE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def parse_device_time(text: Column) -> Column:
     """UTC timestamp of text in exactly 'yyyy-MM-dd HH:mm:ss', else null.
 
-    ISO forms with 'T' or a zone, and impossible dates, give null.
+    ISO forms with 'T' or a zone, and impossible dates, give null.  The jobs
+    run the session in UTC (``session.use_utc``), so the text reads as UTC.
     """
-    part = [F.regexp_extract(text, DEVICE_TIME, i).try_cast("int") for i in range(1, 7)]
     return F.when(text.rlike(DEVICE_TIME),
-                  F.try_make_timestamp(*part[:5], part[5].cast("decimal(16,6)"),
-                                       F.lit("UTC")))
+                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def format_device_time(ts: Column) -> Column:
