@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("--base", required=True, help="folder holding the stored tables")
-    run.add_argument("--out", required=True, help="where to write the result")
+    run.add_argument("--out", required=True, help="where to write the result (must not exist)")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--param", action="append", default=[], help="name=value")
     run.add_argument("--master", default=None)
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         params[key] = _value(fn, key, text)
     spark = build_session(f"rainmill-{args.job}", master=args.master)
     result = fn(spark, args.base, **params)
-    writer = result.write.mode("overwrite").format(args.format)
+    writer = result.write.format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.save(args.out)

@@ -18,13 +18,18 @@ def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def write_parts(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a part of a job's output, replacing what was there.  With
-    ``partition_by`` (a micro-batch id) only the named partitions are
-    replaced, so a retried micro-batch writes nothing twice."""
-    if partition_by:
-        # One task per output partition: one file per batch, not one per task and batch.
-        df = df.repartition(*partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write one output of a job.
+
+    Without ``partition_by`` the path must not exist yet: a job never
+    replaces a folder it did not write in the same run, so rerunning into the
+    same folder fails instead of writing twice.  With ``partition_by`` (a
+    micro-batch id of a streaming job) only the partitions named in ``df`` are
+    replaced: a retried micro-batch rewrites its own output, nothing else.
+    """
+    if not partition_by:
+        df.write.mode("errorifexists").parquet(path)
+        return
+    # One task per output partition: one file per micro-batch, not one per task.
+    df = df.repartition(*partition_by)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))

@@ -27,9 +27,9 @@ def apply_commands(spark: SparkSession, base_dir: str) -> DataFrame:
 def command_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit the whole command log; writes the audit and each sprinkler's final state."""
     out = output_dir(spark, out_dir, "command_audit")
-    K.audit(_classified(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/audit")
+    K.audit(_classified(spark, base_dir)).write.parquet(f"{out}/audit")
     stored = spark.read.parquet(f"{out}/audit")
-    K.final_states(stored).write.mode("overwrite").parquet(f"{out}/final_state")
+    K.final_states(stored).write.parquet(f"{out}/final_state")
     return stored.select("seq", "received_at", "zone", "outcome", "effect", "state_after")
 
 

@@ -15,7 +15,7 @@ from rainmill.sources.tables import write_table
 
 GAP_HOURS = 6
 LATE_HOURS = 1
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def validate_soil_readings(spark: SparkSession, base_dir: str,

@@ -69,13 +69,13 @@ def usage_report(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF,
     """
     out = output_dir(spark, out_dir, "usage_report")
     intervals = usage_intervals(spark, base_dir, as_of, days)
-    intervals.write.mode("overwrite").parquet(f"{out}/intervals")
+    intervals.write.parquet(f"{out}/intervals")
     stored = spark.read.parquet(f"{out}/intervals")
     totals = U.usage_totals(stored)
-    totals.write.mode("overwrite").parquet(f"{out}/totals")
+    totals.write.parquet(f"{out}/totals")
     extremes = U.usage_extremes(stored)
     extremes.join(U.summary_lines(extremes), "kind") \
-        .write.mode("overwrite").parquet(f"{out}/extremes")
+        .write.parquet(f"{out}/extremes")
     ranking = U.usage_ranking(spark.read.parquet(f"{out}/totals"))
     publish(ranking, report_dir or f"{out}/published")
     return spark.read.parquet(report_dir or f"{out}/published") \
