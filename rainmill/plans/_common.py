@@ -29,7 +29,5 @@ def write_parts(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if not partition_by:
         df.write.mode("errorifexists").parquet(path)
         return
-    # One task per output partition: one file per micro-batch, not one per task.
-    df = df.repartition(*partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))

@@ -123,3 +123,40 @@ def weather_failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per location: how often weather lookups fail, and the last success and failure."""
     (weather,) = tables(spark, base_dir, "weather_responses")
     return failure_rate(weather)
+
+
+def sensor_reading_drift(spark: SparkSession, base_dir: str, margin: float = 15.0) -> DataFrame:
+    """Sensor-days whose readings depart from the rest of their zone.
+
+    Per sensor and UTC day (readings matched to the registration then in
+    force): the sensor's mean soil moisture and temperature next to the mean
+    of the other sensors of the same zone that day, taken from the zone's sums
+    minus the sensor's own, so no sensor is compared pairwise.  Rows where
+    either gap exceeds ``margin`` point at a failing or misplaced probe.
+    """
+    rows = enriched_as_of(spark, base_dir).where(F.col("mapped_sprinkler_id").isNotNull())
+    m, t = R.clean(F.col("soil_moisture")), R.clean(F.col("soil_temperature"))
+    per_sensor = (rows.groupBy(F.col("mapped_sprinkler_id").alias("zone"), "device_id",
+                               F.to_date("ts").alias("day"))
+                  .agg(F.sum(m).alias("m_sum"), F.count(m).alias("m_cnt"),
+                       F.sum(t).alias("t_sum"), F.count(t).alias("t_cnt")))
+    per_zone = (per_sensor.groupBy("zone", "day")
+                .agg(F.sum("m_sum").alias("zm_sum"), F.sum("m_cnt").alias("zm_cnt"),
+                     F.sum("t_sum").alias("zt_sum"), F.sum("t_cnt").alias("zt_cnt")))
+    both = per_sensor.join(per_zone, ["zone", "day"])
+    own_m = F.col("m_sum") / F.col("m_cnt")
+    own_t = F.col("t_sum") / F.col("t_cnt")
+    # A sensor with no valid value that day contributes nothing to the zone sums.
+    zero = F.lit(0.0)
+    other_m = F.try_divide(F.col("zm_sum") - F.coalesce(F.col("m_sum"), zero),
+                           F.col("zm_cnt") - F.col("m_cnt"))
+    other_t = F.try_divide(F.col("zt_sum") - F.coalesce(F.col("t_sum"), zero),
+                           F.col("zt_cnt") - F.col("t_cnt"))
+    out = both.select(
+        "device_id", "day", F.col("zone").alias("sprinkler_id"),
+        own_m.alias("moisture_mean"), other_m.alias("zone_moisture_mean"),
+        own_t.alias("soil_temp_mean"), other_t.alias("zone_soil_temp_mean"))
+    gap_m = F.abs(F.col("moisture_mean") - F.col("zone_moisture_mean"))
+    gap_t = F.abs(F.col("soil_temp_mean") - F.col("zone_soil_temp_mean"))
+    return (out.withColumn("moisture_gap", gap_m).withColumn("soil_temp_gap", gap_t)
+            .where((F.col("moisture_gap") > margin) | (F.col("soil_temp_gap") > margin)))
