@@ -44,8 +44,3 @@ def json_text(parsed: Column, path: str) -> Column:
     """The value when it is a JSON string, else null."""
     return F.when(json_type(parsed, path) == "STRING",
                   F.try_variant_get(parsed, f"$.{path}", "string"))
-
-
-def json_has(parsed: Column, path: str) -> Column:
-    """True when the field is present (even as JSON null)."""
-    return F.coalesce(json_type(parsed, path).isNotNull(), F.lit(False))

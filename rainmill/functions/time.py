@@ -23,10 +23,6 @@ def format_device_time(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, as a double (microsecond exact)."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainmill.operators import usage as U
 from rainmill.plans._common import output_dir, tables
