@@ -55,13 +55,17 @@ def _default_bucket(order: Sequence[str], df: DataFrame) -> Column:
 
 
 def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-               carry: Sequence[str], bucket: Column | None, forward: bool,
-               prefix: str) -> DataFrame:
+               carry: Sequence[str], bucket: Column | str | None, forward: bool,
+               prefix: str, keep_bucket: bool = False) -> DataFrame:
     keys, order, carry = list(keys), list(order), list(carry)
     cols = order + [c for c in carry if c not in order]
-    bucket = _default_bucket(order, df) if bucket is None else bucket
     packed = F.struct(*[F.col(c) for c in cols])
-    b = df.withColumn("_bucket", bucket)
+    if isinstance(bucket, str):
+        # Slices already assigned by an earlier scan: keep its partitioning.
+        b = df.withColumnRenamed(bucket, "_bucket") if bucket != "_bucket" else df
+    else:
+        bucket = _default_bucket(order, df) if bucket is None else bucket
+        b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = F.lead(packed).over(w) if forward else F.lag(packed).over(w)
     b = b.withColumn("_local", local)
@@ -73,25 +77,29 @@ def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                              F.col("_bucket").alias("_k_bucket"), across.alias("_across"))
     joined = b.join(summary, _same_slice(b, summary, keys), "left")
     nb = F.coalesce(F.col("_local"), F.col("_across"))
-    return joined.select(*[df[c] for c in df.columns],
+    base_cols = [c for c in b.columns if c not in ("_bucket", "_local")]
+    kept = [F.col("_bucket")] if keep_bucket else []
+    return joined.select(*[b[c] for c in base_cols], *kept,
                          *[nb.getField(c).alias(prefix + c) for c in cols])
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 carry: Sequence[str], bucket: Column | None = None,
-                 prefix: str = "prev_") -> DataFrame:
+                 carry: Sequence[str], bucket: Column | str | None = None,
+                 prefix: str = "prev_", keep_bucket: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for the order and carry columns of the row before, per key.
 
     ``order`` must be unique within a key.  The first row of a key gets nulls.
+    ``bucket`` is a slice expression, or the name of a slice column kept by an
+    earlier scan (``keep_bucket``), whose partitioning is then reused.
     """
-    return _neighbour(df, keys, order, carry, bucket, False, prefix)
+    return _neighbour(df, keys, order, carry, bucket, False, prefix, keep_bucket)
 
 
 def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-             carry: Sequence[str], bucket: Column | None = None,
-             prefix: str = "next_") -> DataFrame:
+             carry: Sequence[str], bucket: Column | str | None = None,
+             prefix: str = "next_", keep_bucket: bool = False) -> DataFrame:
     """Add ``next_<c>`` for the order and carry columns of the row after, per key."""
-    return _neighbour(df, keys, order, carry, bucket, True, prefix)
+    return _neighbour(df, keys, order, carry, bucket, True, prefix, keep_bucket)
 
 
 def last_value_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -33,11 +33,12 @@ def on_intervals(states: DataFrame) -> DataFrame:
     rows = resolve_last_write(needed).select(
         "device_id", "ts", "seq", "lat", "lon", "sprinkler_state",
         F.coalesce(F.col("sprinkler_state") != "OFF", F.lit(True)).alias("is_on"))
-    with_prev = previous_row(rows, ["device_id"], ["ts"], ["is_on"])
+    with_prev = previous_row(rows, ["device_id"], ["ts"], ["is_on"], keep_bucket=True)
     changes = with_prev.where(
         F.col("is_on") != F.coalesce(F.col("prev_is_on"), F.lit(False))) \
         .drop("prev_ts", "prev_is_on")
-    paired = next_row(changes, ["device_id"], ["ts"], ["sprinkler_state"])
+    # The change rows keep their (device, hour) slices: no second shuffle.
+    paired = next_row(changes, ["device_id"], ["ts"], ["sprinkler_state"], bucket="_bucket")
     opened = paired.where("is_on")
     return opened.select(
         "device_id",
