@@ -1,10 +1,12 @@
 """Licence notices found by Dice similarity of word bigrams.
 
-Every line and paragraph is normalised and compared with
-licence templates.  Two sets of a and b bigrams can only reach a similarity t if
-a and b differ by a factor of (2 - t) / t at most, which rules out nearly all
-templates for nearly all lines before any bigram is looked up.  Everything is plain
-column expressions within a row, so nothing is shuffled.
+Every line and paragraph is normalised and compared with licence templates.  Two
+bounds, both exact, spare nearly all of the work.  Sets of a and b bigrams can only
+reach a similarity t if a and b differ by a factor of (2 - t) / t at most, which
+rules out templates by size.  And at most b (2 - 2t) / (2 - t) bigrams of a template
+may be missing, so a passage must hold one of any words that touch more than those:
+its cue words.  Everything is plain column expressions within a row, so nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -26,6 +28,19 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def cue_words(text: str, similarity: float) -> set[str]:
+    """Words of a template of which every similar passage holds at least one; long
+    words first, since they are rare elsewhere."""
+    grams = template_bigrams(text)
+    may_miss = len(grams) * (2 - 2 * similarity) / (2 - similarity)
+    cues: set[str] = set()
+    for word in sorted({w for g in grams for w in g.split()}, key=lambda w: (-len(w), w)):
+        if sum(not cues.isdisjoint(g.split()) for g in grams) > may_miss + 1e-9:
+            break
+        cues.add(word)
+    return cues
+
+
 def _known(templates: tuple[tuple[str, str], ...]) -> tuple[Column, int, int]:
     """The templates as one constant, and the smallest and largest bigram count."""
     sets = [(name, template_bigrams(text)) for name, text in templates]
@@ -47,15 +62,18 @@ def find_licenses(docs: DataFrame, similarity: float = SIMILARITY,
     are lower-case runs of ASCII letters and digits.  ``dice`` is 2 |A and B| / (a + b)
     with b distinct bigrams in the template and a bigrams in the passage, repeats
     included.  Of equally similar templates the last by name counts.  Null and empty
-    texts have no notices; a notice that occurs twice is listed twice; rows are
+    texts have no notices; equal passages of a text are listed once; rows are
     independent.  At least one template must have two words.
     """
     known, least, most = _known(templates)
     factor = (2 - similarity) / similarity
     fewest, largest = math.ceil(least / factor) + 1, math.floor(most * factor) + 1  # words
 
+    cues = "|".join(sorted({w for _, text in templates for w in cue_words(text, similarity)}))
+    cued = f"(?<![0-9a-z])(?:{cues})(?![0-9a-z])"
+
     def words(passage: Column) -> Column:
-        return F.split(F.trim(passage), "[ \n]+")
+        return F.regexp_extract_all(passage, F.lit("[0-9a-z]+"), F.lit(0))
 
     def paired(passage: Column) -> Column:
         # The last word pairs with nothing, which gives a null that no template has.
@@ -71,20 +89,18 @@ def find_licenses(docs: DataFrame, similarity: float = SIMILARITY,
             t["license"].alias("license")))
         return F.struct(F.array_max(scored).alias("best"), passage["words"].alias("words"))
 
+    none = F.array().cast("array<string>")
     text = F.lower(F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    lines = (docs.select(*(docs[c] for c in [id_col, *(keep or [])]),
-                         F.regexp_replace(text, r"[^0-9a-z\n]+", " ").alias("_text"))
-             .withColumn("_lines", F.transform(F.split("_text", "\n"), words)))
-    whole = F.aggregate("_lines", F.lit(0), lambda n, line: n + F.size(line)) <= largest
-    paragraphs = F.when(whole & (F.size("_lines") > 1), F.array(words(F.col("_text")))).otherwise(
-        F.array().cast("array<array<string>>"))
-    blank = r"\n ?\n"
-    paragraphs = F.when(F.col("_text").rlike(blank), F.concat(
-        paragraphs, F.transform(F.filter(F.split("_text", blank), lambda p: F.contains(
-            F.trim(p), F.lit("\n"))), words))).otherwise(paragraphs)
-    found = (lines
-             .withColumn("_passages", F.filter(F.concat("_lines", paragraphs),
-                                               lambda p: F.size(p).between(fewest, largest)))
+    texts = docs.select(*(docs[c] for c in [id_col, *(keep or [])]), text.alias("_text"))
+    # Nearly all texts end here, without any passage.
+    split = F.when(F.col("_text").rlike(cued), F.concat(
+        F.split("_text", "\n"),
+        F.filter(F.split("_text", r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n"))),
+        F.when(F.contains("_text", F.lit("\n")), F.array("_text")).otherwise(none)))
+    passages = F.transform(F.filter(F.array_distinct(split), lambda p: p.rlike(cued)), words)
+    found = (texts
+             .withColumn("_passages", F.filter(F.coalesce(passages, F.array().cast(
+                 "array<array<string>>")), lambda p: F.size(p).between(fewest, largest)))
              .withColumn("_pairs", F.transform("_passages", paired))
              .withColumn("_best", F.filter(F.transform("_pairs", best),
                                            lambda b: b["best"]["dice"] >= similarity)))

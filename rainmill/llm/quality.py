@@ -149,7 +149,10 @@ def filter_documents(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame
     packed = docs.select(docs["text"].alias("text"), F.struct(*(docs[c] for c in docs.columns))
                          .alias("row"))
     judged = apply_policy(quality_ledger(packed, id_col="row"), policy)
-    return judged.where("kept").select("row.*")
+    # A plain filter would be pushed below the measurements and repeat each of them
+    # for every use; a filter on what a generator returns stays above it.
+    rows = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row"))
+    return rows.where("row is not null").select("row.*")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
