@@ -67,6 +67,8 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 which: int = 0) -> np.ndarray:
     """A 64-bit hash per word."""
     up, down = _POWERS[which].reach(len(data) + 1)
+    values = _BYTES[which][data]
+    values *= up[:-1]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[which][data] * up[:-1], out=sums[1:])
+    np.cumsum(values, out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))

@@ -64,15 +64,25 @@ def _packed(keys: np.ndarray, cells: int) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, key = np.zeros(BLOCK, np.uint8), None
+    """Count one block's hits, a bounded number of them at a time."""
+    counts, held, size = np.zeros(BLOCK, np.uint8), [], 0
+
+    def count() -> None:
+        hits = np.bincount(np.concatenate(held), minlength=BLOCK)
+        np.minimum(counts + np.minimum(hits, 2).astype(np.uint8), 2, out=counts)
+
     for batch in batches:
-        for row, block, cells in zip(*(c.to_pylist() for c in batch.columns)):
-            key = row, block
-            inside = np.frombuffer(cells, np.uint8).reshape(2, -1)[::-1].T.copy().view("<u2").ravel()
-            counts += np.minimum(np.bincount(inside, minlength=BLOCK), 2).astype(np.uint8)
-            np.minimum(counts, 2, out=counts)
+        for cells in batch.column(2):
+            high, low = np.frombuffer(cells.as_py(), np.uint8).reshape(2, -1)
+            held.append(high.astype(np.uint16) << 8 | low)
+            size += len(high)
+            if size >= 16 * BLOCK:
+                count()
+                held, size = [], 0
+    if held:
+        count()
     yield pa.RecordBatch.from_arrays([
-        pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()),
+        batch.column(0)[:1], batch.column(1)[:1],
         pa.array([np.packbits(counts > 1, bitorder="little").tobytes()], pa.binary())], schema=_BITS)
 
 
@@ -101,7 +111,7 @@ def merge_sketches(parts: DataFrame, cells: int) -> RepeatSketch:
 
     sketch = RepeatSketch(cells)
     merged = parts.groupBy("row", "block").applyInArrow(merge, "row int, block int, bits binary")
-    for row, block, bits in merged.toLocalIterator():
+    for row, block, bits in merged.collect():
         at = block * (BLOCK // 8)
         sketch.bits[row, at:at + BLOCK // 8] = np.frombuffer(bits, np.uint8)
     return sketch
