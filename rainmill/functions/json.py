@@ -14,8 +14,18 @@ _NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
 def parse_json(text: Column | str) -> Column:
-    """VARIANT of the text, or null when it is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """VARIANT of the text, or null when it is not one valid JSON value.
+
+    The parser stops after the first value and ignores what follows.  Put into an
+    array before a 7, the text must be its first element and the 7 its second and last,
+    which rules out trailing text and several values.  An object that repeats a key is
+    not valid either.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",7]")))
+    whole = F.coalesce(F.try_variant_get(pair, "$[1]", "int") == 7, F.lit(False)) & \
+        F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object(text: Column | str, parsed: Column | None = None) -> Column:

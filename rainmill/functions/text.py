@@ -22,7 +22,7 @@ def id_suffix(col: Column | str) -> Column:
 def numeric_suffix(col: Column | str) -> Column:
     """The id suffix as a number when it is all ASCII digits, else null."""
     suffix = id_suffix(col)
-    return F.when(suffix.rlike(r"^[0-9]+$"), suffix.try_cast("decimal(38,0)"))
+    return F.when(suffix.rlike(r"^[0-9]+\z"), suffix.try_cast("decimal(38,0)"))
 
 
 def is_reading_topic(topic: Column | str) -> Column:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from rainmill.functions.json import is_json_object, json_number, json_text, parse_json
 from rainmill.functions.text import command_topic
 from rainmill.functions.time import format_device_time, parse_device_time
-from rainmill.operators.latest import in_period, resolve_last_write, validity_periods
+from rainmill.operators.latest import resolve_last_write, validity_periods
+from rainmill.operators.sequence import attach_in_force
 from rainmill.operators.weather import attach_weather
 
 DEFAULT_CUTOFF = 75.0
@@ -35,7 +36,7 @@ def decode_batches(batches: DataFrame) -> DataFrame:
     rec = batches.select("batch_id", "invoked_at",
                          F.posexplode("records").alias("pos", "rec"))
     raw = F.try_to_binary(F.col("rec.kinesis.data"), F.lit("base64"))
-    text = F.when(raw.isNotNull(), raw.cast("string"))
+    text = F.try_validate_utf8(raw.cast("string"))
     parsed = rec.select(
         "batch_id", "invoked_at", F.col("pos").cast("int").alias("pos"),
         F.col("rec.kinesis.sequenceNumber").alias("sequence_number"),
@@ -65,18 +66,11 @@ def registration_periods(provisions: DataFrame) -> DataFrame:
 
 
 def attach_registration(rows: DataFrame, periods: DataFrame, at: Column) -> DataFrame:
-    """Inner-join the registration of each row's exact device_id in force at ``at``.
-
-    An equi-join on device_id with a range condition; adaptive execution
-    splits a hot device's partition on the large side.
-    """
-    p = periods.select(F.col("device_id").alias("_r_device"),
-                       F.col("valid_from").alias("_r_from"),
-                       F.col("valid_to").alias("_r_to"),
-                       F.col("mapped_sprinkler_id"),
-                       F.col("lat"), F.col("lon"))
-    cond = (rows["device_id"] == p["_r_device"]) & in_period(at, p["_r_from"], p["_r_to"])
-    return rows.join(p, cond, "inner").drop("_r_device", "_r_from", "_r_to")
+    """Each row with the registration of its exact device_id in force at ``at``;
+    rows without one are left out."""
+    found = attach_in_force(rows, periods, {"device_id": "device_id"}, at, "valid_from",
+                            ["mapped_sprinkler_id", "lat", "lon"], "_registration")
+    return found.where("_registration is not null").select(*rows.columns, "_registration.*")
 
 
 def enrich_batch_readings(decoded: DataFrame, reg_periods: DataFrame,
@@ -133,15 +127,15 @@ def state_periods(states: DataFrame) -> DataFrame:
     return validity_periods(resolved, ["device_id"], "ts", "valid_to")
 
 
-def attach_state(scored: DataFrame, periods: DataFrame, at: Column,
-                 how: str = "inner") -> DataFrame:
-    """Each scored sprinkler's stored state row in force at ``at``, however old."""
-    p = periods.select(F.col("device_id").alias("_s_device"),
-                       F.col("ts").alias("_s_ts"), F.col("valid_to").alias("_s_to"),
-                       F.col("sprinkler_state").alias("prev_state"),
-                       F.col("type"), F.col("lat"), F.col("lon"))
-    cond = (scored["device_id"] == p["_s_device"]) & in_period(at, p["_s_ts"], p["_s_to"])
-    return scored.join(p, cond, how).drop("_s_device", "_s_to")
+def attach_state(scored: DataFrame, periods: DataFrame, at: Column) -> DataFrame:
+    """Each scored sprinkler's stored state row in force at ``at``, however old;
+    sprinklers without one are left out."""
+    found = attach_in_force(scored, periods, {"device_id": "device_id"}, at, "ts",
+                            ["ts", "sprinkler_state", "type", "lat", "lon"], "_state")
+    return found.where("_state is not null").select(
+        *scored.columns, F.col("_state.ts").alias("_s_ts"),
+        F.col("_state.sprinkler_state").alias("prev_state"),
+        "_state.type", "_state.lat", "_state.lon")
 
 
 def decide(scored_with_state: DataFrame, cutoff: float) -> DataFrame:

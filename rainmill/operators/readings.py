@@ -10,7 +10,7 @@ from rainmill.operators.sequence import running_max_before, seq_bucket
 # Value domains of the soil sensor: moisture in percent, temperature in °F.
 MOISTURE_RANGE = (0.0, 100.0)
 TEMPERATURE_RANGE = (-4.0, 158.0)
-SENSOR_ID = r"^SS_[0-9]+$"
+SENSOR_ID = r"^SS_[0-9]+\z"
 
 
 def missing(c: Column) -> Column:

@@ -126,6 +126,31 @@ def last_value_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                          F.coalesce(F.col("_local"), F.col("_before")).alias(out))
 
 
+def attach_in_force(events: DataFrame, periods: DataFrame, keys: dict[str, str], at: Column,
+                    start: str, values: Sequence[str], out: str = "in_force") -> DataFrame:
+    """Add ``out``, a struct of ``values``: the row of ``periods`` in force at ``at``.
+
+    ``keys`` maps event columns to period columns.  The row in force is the one
+    with the greatest ``start`` up to and including ``at``; ``periods`` holds one row
+    per key and start.  Events are merged with the starts in time order and carry the
+    last one forward, so the work follows the rows and not their pairs.  Every event
+    stays; without a row in force, a key or a time, ``out`` is null.
+    """
+    names = [f"_key{i}" for i in range(len(keys))]
+    packed = events.select(
+        F.struct(*[events[c] for c in events.columns]).alias("_event"),
+        *[events[c].alias(n) for n, c in zip(names, keys)], at.alias("_at"),
+        F.lit(1).alias("_kind"))
+    known = periods.dropna(subset=[*keys.values(), start]).select(
+        F.lit(None).cast(packed.schema["_event"].dataType).alias("_event"),
+        *[F.col(c).alias(n) for n, c in zip(names, keys.values())], F.col(start).alias("_at"),
+        F.lit(0).alias("_kind"), F.struct(*values).alias("_values"))
+    merged = known.unionByName(packed, allowMissingColumns=True)
+    carried = last_value_before(merged, names, ["_at", "_kind"], "_values", out,
+                                bucket=time_bucket("_at"))
+    return carried.where("_kind = 1").select("_event.*", out)
+
+
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        value: str, out: str, bucket: Column | None = None) -> DataFrame:
     """``out`` = the greatest ``value`` among rows strictly before, per key.

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainmill.functions.json import json_number, parse_json
-from rainmill.operators.latest import greatest_per_group, in_period, validity_periods
+from rainmill.operators.latest import greatest_per_group, validity_periods
+from rainmill.operators.sequence import attach_in_force
 
 
 def parse_responses(weather: DataFrame) -> DataFrame:
@@ -50,26 +51,19 @@ def weather_periods(weather: DataFrame) -> DataFrame:
 
 def attach_weather(points: DataFrame, periods: DataFrame, at: Column,
                    lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Left-join the weather in force at ``at`` for each point's location.
+    """Attach the weather in force at ``at`` for each point's location.
 
     No point is lost: a location with no response, or a null coordinate, gets
     0 and 0 and ``weather_ok`` false.
     """
-    w = periods.select(F.col("lat").alias("_w_lat"), F.col("lon").alias("_w_lon"),
-                       F.col("fetched_at").alias("_w_from"),
-                       F.col("valid_to").alias("_w_to"),
-                       F.col("temperature").alias("_w_temp"),
-                       F.col("humidity").alias("_w_hum"),
-                       F.col("weather_ok").alias("_w_ok"))
-    cond = ((points[lat] == w["_w_lat"]) & (points[lon] == w["_w_lon"])
-            & in_period(at, w["_w_from"], w["_w_to"]))
-    joined = points.join(w, cond, "left")
-    found = F.col("_w_lat").isNotNull()
-    return joined.select(
-        *[points[c] for c in points.columns],
-        F.when(found, F.col("_w_temp")).otherwise(F.lit(0.0)).alias("temperature"),
-        F.when(found, F.col("_w_hum")).otherwise(F.lit(0.0)).alias("humidity"),
-        F.coalesce("_w_ok", F.lit(False)).alias("weather_ok"),
+    found = attach_in_force(points, periods, {lat: "lat", lon: "lon"}, at, "fetched_at",
+                            ["temperature", "humidity", "weather_ok"], "_weather")
+    known = F.col("_weather").isNotNull()
+    return found.select(
+        *points.columns,
+        F.when(known, F.col("_weather.temperature")).otherwise(F.lit(0.0)).alias("temperature"),
+        F.when(known, F.col("_weather.humidity")).otherwise(F.lit(0.0)).alias("humidity"),
+        F.coalesce("_weather.weather_ok", F.lit(False)).alias("weather_ok"),
     )
 
 

@@ -39,10 +39,11 @@ def validate_soil_readings(spark: SparkSession, base_dir: str,
 def duplicate_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """(device_id, ts) keys stored more than once, and whether the copies agree."""
     (readings,) = tables(spark, base_dir, "soil_readings")
-    # NaN equals NaN and null equals null when counting distinct value pairs.
+    # NaN equals NaN, null equals null and -0.0 equals 0.0 (adding 0.0 drops the sign)
+    # when counting distinct value pairs.
     pair = F.struct(
-        F.when(F.isnan("soil_moisture"), "NaN").otherwise(F.col("soil_moisture").cast("string")),
-        F.when(F.isnan("soil_temperature"), "NaN").otherwise(F.col("soil_temperature").cast("string")))
+        F.when(F.isnan("soil_moisture"), "NaN").otherwise((F.col("soil_moisture") + 0.0).cast("string")),
+        F.when(F.isnan("soil_temperature"), "NaN").otherwise((F.col("soil_temperature") + 0.0).cast("string")))
     pair = F.to_json(F.array(pair))
     return (readings.groupBy("device_id", "ts")
             .agg(F.count(F.lit(1)).alias("copies"),
