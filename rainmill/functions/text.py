@@ -38,7 +38,7 @@ def command_topic(device_id: Column | str) -> Column:
 def short_decimal(value: Column | str, places: int = 4) -> Column:
     """Shortest plain decimal text of a value rounded half-to-even.
 
-    36.676961907487126 -> '36.677', -5 -> '-5.0'; never an exponent.
+    51.4829871234 -> '51.483', -5 -> '-5.0'; never an exponent.
     """
     value = F.col(value) if isinstance(value, str) else value
     fixed = F.format_string(f"%.{places}f", F.bround(value, places))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rainmill.session import fresh_dir, use_utc
@@ -31,3 +32,17 @@ def write_parts(df: DataFrame, path: str, partition_by: list[str] | None = None)
         return
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def append_missing(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet, so that
+    writing the same rows again changes nothing."""
+    try:
+        held = rows.sparkSession.read.parquet(path).select(*keys)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        held = None
+    if held is not None:
+        rows = rows.join(held, keys, "left_anti")
+    rows.write.mode("append").parquet(path)

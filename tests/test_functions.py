@@ -52,6 +52,6 @@ def test_suffixes_and_topics(spark):
 
 
 def test_short_decimal_labels(spark):
-    values = [36.676961907487126, -5.0, 1.00005, 0.0001, -36.32066220130694, 12345678.0, None]
+    values = [51.4829871234, -5.0, 1.00005, 0.0001, -12.34567890123, 12345678.0, None]
     assert one_column(spark, values, "double", short_decimal) == [
-        "36.677", "-5.0", "1.0", "0.0001", "-36.3207", "12345678.0", None]
+        "51.483", "-5.0", "1.0", "0.0001", "-12.3457", "12345678.0", None]

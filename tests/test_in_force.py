@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rainmill.functions.json import is_json_object
 from rainmill.functions.text import numeric_suffix
+from rainmill.operators import messages as M
 from rainmill.operators.sequence import attach_in_force
+from rainmill.plans.ingest import export_provision_messages
 
 
 def test_lookup_matches_a_plain_search(spark):
@@ -40,3 +42,16 @@ def test_json_objects_stand_alone(spark):
 def test_a_line_feed_is_no_digit(spark):
     rows = spark.createDataFrame([("SS_12",), ("SS_12\n",)], "id string")
     assert [r[0] for r in rows.select(numeric_suffix("id").cast("int")).collect()] == [12, None]
+
+
+def test_exported_provisions_route_back_to_the_stored_rows(spark, make_tables):
+    at = datetime(2026, 9, 3, 4, 5, 6)
+    sensors = [(1, "SS_1", "SS", at, 1.5, -2.25, "SP_1"), (2, "SS_é", None, at, None, 7.0, None)]
+    states = [(5, "SP_1", "SP", at, 1.0e-5, 2.0, "ON")]
+    base = make_tables({"sensor_provisions": sensors, "sprinkler_states": states})
+    sent = export_provision_messages(spark, base)
+    messages = sent.select("seq", F.lit(at).alias("received_at"), "topic",
+                           F.lit(None).cast("string").alias("client_id"), "payload")
+    classified = M.classify_messages(messages)
+    assert [tuple(r) for r in M.typed_registrations(classified).orderBy("seq").collect()] == sensors
+    assert [tuple(r) for r in M.typed_states(classified).collect()] == states
