@@ -183,7 +183,8 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     spark = docs.sparkSession
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    cells = cells_for(chars // 5)
+    # A document counts as shared by most of its n-grams, so a coarse sketch will do.
+    cells = cells_for(chars // 5, per_key=1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return partial_sketch((shingles(t.as_py() or b"", words) for b in batches

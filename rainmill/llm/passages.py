@@ -51,7 +51,7 @@ def _mark_repeats(docs: DataFrame, window: int, columns: list[StructField],
     repeated windows, and the window size.  ``docs`` has the columns row and text."""
     spark = docs.sparkSession
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    cells = cells_for(chars // 5)
+    cells = cells_for(chars // 5, per_key=2)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return partial_sketch((_windows(t, window) for t in _texts(batches, 0)), cells)

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rainmill.llm.components import stored_once
+
 #: Cells of one block; the position inside it fits two bytes.
 BLOCK = 1 << 16
 DEPTH = 2
@@ -21,10 +23,10 @@ _PARTS = pa.schema([("row", pa.int32()), ("block", pa.int32()), ("cells", pa.bin
 _BITS = pa.schema([("row", pa.int32()), ("block", pa.int32()), ("bits", pa.binary())])
 
 
-def cells_for(keys: int, largest: int = 1 << 31) -> int:
-    """Cells of a row for an expected number of keys: at least four for each, up to
-    ``largest`` (a bitmap of 256 MB).  Beyond that more keys merely look repeated."""
-    return min(max(BLOCK, 1 << (4 * max(keys, 1) - 1).bit_length()), largest)
+def cells_for(keys: int, per_key: int = 4, largest: int = 1 << 31) -> int:
+    """Cells of a row for an expected number of keys: at least ``per_key`` for each, up
+    to ``largest`` (a bitmap of 256 MB).  With fewer cells more keys merely look repeated."""
+    return min(max(BLOCK, 1 << (per_key * max(keys, 1) - 1).bit_length()), largest)
 
 
 def _cells(keys: np.ndarray, row: int, cells: int) -> np.ndarray:
@@ -105,13 +107,15 @@ class RepeatSketch:
 
 def merge_sketches(parts: DataFrame, cells: int) -> RepeatSketch:
     """Merge partial sketches (row, block, cells) block by block.  The driver holds
-    the bitmap alone: ``cells`` / 8 bytes a row."""
+    the bitmap alone, ``cells`` / 8 bytes a row: the merged blocks are written to the
+    shared folder first and read from there a few at a time."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge(batches)
 
     sketch = RepeatSketch(cells)
-    merged = parts.groupBy("row", "block").applyInArrow(merge, "row int, block int, bits binary")
-    for row, block, bits in merged.collect():
+    merged = stored_once(parts.groupBy("row", "block").applyInArrow(
+        merge, "row int, block int, bits binary"), "sketch")
+    for row, block, bits in merged.toLocalIterator():
         at = block * (BLOCK // 8)
         sketch.bits[row, at:at + BLOCK // 8] = np.frombuffer(bits, np.uint8)
     return sketch
