@@ -183,15 +183,15 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     spark = docs.sparkSession
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    # A document counts as shared by most of its n-grams, so a coarse sketch will do.
-    cells = cells_for(chars // 5, per_key=1)
+    # A document is judged by most of its n-grams, so a sketch of a single row will do.
+    cells = cells_for(chars // 5, per_key=2)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return partial_sketch((shingles(t.as_py() or b"", words) for b in batches
-                               for t in b.column(0).cast(pa.binary())), cells)
+                               for t in b.column(0).cast(pa.binary())), cells, depth=1)
 
     shared = spark.sparkContext.broadcast(merge_sketches(
-        texts.select("text").mapInArrow(sketch, "row int, block int, cells binary"), cells))
+        texts.select("text").mapInArrow(sketch, "row int, block int, cells binary"), cells, depth=1))
 
     # Sets of documents that may have a partner are kept, the others only counted.
     kind = docs.schema[id_col].dataType.simpleString()

@@ -35,22 +35,24 @@ def _cells(keys: np.ndarray, row: int, cells: int) -> np.ndarray:
     return (turned >> np.uint64(64 - (cells.bit_length() - 1))).astype(np.uint32)
 
 
-def partial_sketch(keys: Iterable[np.ndarray], cells: int) -> Iterator[pa.RecordBatch]:
-    """Sketch one task's keys.  A cell hit more than once is listed twice."""
+def partial_sketch(keys: Iterable[np.ndarray], cells: int,
+                   depth: int = DEPTH) -> Iterator[pa.RecordBatch]:
+    """Sketch one task's keys in ``depth`` rows (one or two).  A cell hit more than once
+    is listed twice."""
     held: list[np.ndarray] = []
     size = 0
     for part in keys:
         held.append(part)
         size += len(part)
         if size >= 1 << 22:
-            yield from _packed(np.concatenate(held), cells)
+            yield from _packed(np.concatenate(held), cells, depth)
             held, size = [], 0
     if size:
-        yield from _packed(np.concatenate(held), cells)
+        yield from _packed(np.concatenate(held), cells, depth)
 
 
-def _packed(keys: np.ndarray, cells: int) -> Iterator[pa.RecordBatch]:
-    for row in range(DEPTH):
+def _packed(keys: np.ndarray, cells: int, depth: int) -> Iterator[pa.RecordBatch]:
+    for row in range(depth):
         hit = np.sort(_cells(keys, row, cells))
         # Keep a cell's first two hits.
         hit = np.concatenate([hit[:2], hit[2:][hit[2:] != hit[:-2]]])
@@ -91,28 +93,28 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class RepeatSketch:
     """Tells which keys may have been seen at least twice."""
 
-    def __init__(self, cells: int):
+    def __init__(self, cells: int, depth: int = DEPTH):
         self.cells = cells
-        self.bits = np.zeros((DEPTH, cells // 8), np.uint8)
+        self.bits = np.zeros((depth, cells // 8), np.uint8)
 
     def repeated(self, keys: np.ndarray) -> np.ndarray:
         """True for every key seen twice, and for a few others."""
         maybe = np.ones(len(keys), bool)
-        for row in range(DEPTH):
+        for row in range(len(self.bits)):
             cell = _cells(keys, row, self.cells)
             maybe &= (self.bits[row][cell >> np.uint32(3)]
                       >> (cell & np.uint32(7)).astype(np.uint8)) & 1 == 1
         return maybe
 
 
-def merge_sketches(parts: DataFrame, cells: int) -> RepeatSketch:
+def merge_sketches(parts: DataFrame, cells: int, depth: int = DEPTH) -> RepeatSketch:
     """Merge partial sketches (row, block, cells) block by block.  The driver holds
     the bitmap alone, ``cells`` / 8 bytes a row: the merged blocks are written to the
     shared folder first and read from there a few at a time."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge(batches)
 
-    sketch = RepeatSketch(cells)
+    sketch = RepeatSketch(cells, depth)
     merged = stored_once(parts.groupBy("row", "block").applyInArrow(
         merge, "row int, block int, bits binary"), "sketch")
     for row, block, bits in merged.toLocalIterator():
