@@ -222,14 +222,37 @@ def test_license_bounds_lose_nothing(spark):
         words[rng.randrange(len(words))] = "changed"
         lines.append(" ".join(words))
     found = {r.doc_id: r.notices for r in licenses.find_licenses(frame(spark, lines)).collect()}
+    templates = [licenses.template_bigrams(text) for _, text in licenses.TEMPLATES]
     for i, line in enumerate(lines):
         words = re.findall("[0-9a-z]+", (line or "").lower())
-        pairs = {f"{a} {b}" for a, b in zip(words, words[1:])}
-        best = max(2 * len(pairs & {*grams}) / (len(grams) + max(len(words) - 1, 1))
-                   for grams in (licenses.template_bigrams(t) for _, t in licenses.TEMPLATES))
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+        def similarity(run):
+            return max(2 * len({*run} & {*grams}) / (len(grams) + max(len(run), 1))
+                       for grams in templates)
+
+        best = similarity(pairs)
+        if best < 0.8:  # a part of the line may still be a notice
+            best = max([best, *(similarity(run) for n in range(1, len(pairs))
+                                for run in windows(pairs, n))])
         assert [round(n.dice, 9) for n in found[i]] == ([round(best, 9)] if best >= 0.8 else [])
 
 
+def test_licenses_are_found_amid_other_words(spark):
+    long = {name: text.split() for name, text in licenses.TEMPLATES}
+    header = [" ".join(long["GPL-3.0"][i:i + 9]) for i in range(0, len(long["GPL-3.0"]), 9)]
+    texts = ["This project is released under the MIT License. See the LICENSE file for details.",
+             "Photos by Ann. This work is licensed under a Creative Commons Attribution 4.0 "
+             "International License. Ask before you print them.",
+             "/*\n * Copyright Ann\n *\n * " + "\n * ".join(header) + "\n *\n * No warranty.\n */",
+             "Licensed under the MIT License. " + " ".join(long["Apache-2.0"]) + " Choose one.",
+             "A license is required. The software is released under the bridge."]
+    found = {r.doc_id: r.notices for r in licenses.find_licenses(frame(spark, texts)).collect()}
+    assert [sorted(n.license for n in found[i]) for i in range(len(texts))] == [
+        ["MIT"], ["CC-BY-4.0"], ["GPL-3.0"], ["Apache-2.0", "MIT"], []]
+    assert found[0][0].passage == "released under the mit license" and found[0][0].dice == 1
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = frame(spark, ["x"]).limit(0)
     for result in (passages.remove_repeated_passages(docs), suffix_dedup.remove_repeated_bytes(docs),
