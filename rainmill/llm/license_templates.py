@@ -37,4 +37,47 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
         International License."""),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the
+        terms of the GNU Affero General Public License as published by the Free Software Foundation,
+        either version 3 of the License, or (at your option) any later version."""),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", """This library is free software: you can redistribute it and/or modify it under the
+        terms of the GNU Lesser General Public License as published by the Free Software Foundation,
+        either version 3 of the License, or (at your option) any later version."""),
+    ("LGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the
+        terms of the GNU Lesser General Public License as published by the Free Software Foundation,
+        either version 3 of the License, or (at your option) any later version."""),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the
+        terms of the GNU Lesser General Public License as published by the Free Software Foundation;
+        either version 2.1 of the License, or (at your option) any later version."""),
+    ("LGPL-2.1", """This program is free software; you can redistribute it and/or modify it under the
+        terms of the GNU Lesser General Public License as published by the Free Software Foundation;
+        either version 2.1 of the License, or (at your option) any later version."""),
+    ("LGPL-2.0", """This library is free software; you can redistribute it and/or modify it under the
+        terms of the GNU Library General Public License as published by the Free Software Foundation;
+        either version 2 of the License, or (at your option) any later version."""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("EPL-1.0", """This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License v1.0 which accompanies this distribution, and is available at
+        http://www.eclipse.org/legal/epl-v10.html"""),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright and related
+        and neighboring rights to this software to the public domain worldwide."""),
+    ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related or
+        neighboring rights to this work."""),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", """This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0
+        International License."""),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", """This work is licensed under a Creative Commons
+        Attribution-NonCommercial-ShareAlike 4.0 International License."""),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", """This work is licensed under a Creative Commons
+        Attribution-NonCommercial-NoDerivatives 4.0 International License."""),
 )

@@ -253,6 +253,22 @@ def test_licenses_are_found_amid_other_words(spark):
     assert found[0][0].passage == "released under the mit license" and found[0][0].dice == 1
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the "
+           "GNU {}General Public License as published by the Free Software Foundation, either version "
+           "{} of the License, or (at your option) any later version.")
+    notices = [(gnu.format("program", "", "3"), "GPL-3.0"), (gnu.format("program", "", "2"), "GPL-2.0"),
+               (gnu.format("program", "Affero ", "3"), "AGPL-3.0"),
+               (gnu.format("program", "Lesser ", "3"), "LGPL-3.0"),
+               (gnu.format("library", "Lesser ", "3"), "LGPL-3.0"),
+               (gnu.format("library", "Lesser ", "2.1"), "LGPL-2.1"),
+               *((text, name) for name, text in licenses.TEMPLATES)]
+    texts = [t for text, _ in notices for t in (text, f"Some words before. {text} And after.")]
+    found = {r.doc_id: r.notices for r in licenses.find_licenses(frame(spark, texts)).collect()}
+    for i in range(len(texts)):
+        assert {n.license for n in found[i]} == {notices[i // 2][1]}, texts[i]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = frame(spark, ["x"]).limit(0)
     for result in (passages.remove_repeated_passages(docs), suffix_dedup.remove_repeated_bytes(docs),
