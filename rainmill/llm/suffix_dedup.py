@@ -6,7 +6,9 @@ picks one of its positions by content alone (the smallest hash of a short stretc
 and windows that pick the same position form a segment, filed under the stretch found
 there.  Stretches that occur once are done, and equal segments are counted as one.
 The rest is dealt into shards by stretch; each shard sorts its suffixes by external
-induced sorting, and windows that repeat are neighbours in that order.
+induced sorting, and windows that repeat are neighbours in that order.  A stretch with
+too many distinct surroundings for one task, such as a footer's, is not sorted: its
+windows are counted by 128-bit hash instead, spread over all tasks.
 
 Only what is unique among the suspects goes back to the documents, as ranges.
 """
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
+from rainmill.llm.components import stored_once
 from rainmill.llm.hashing import _BYTES, window_hashes
 from rainmill.llm.passages import covered
 from rainmill.llm.rows import map_texts, stored
@@ -33,6 +36,8 @@ LENGTH = 400
 STRETCH = 32
 #: Suspected bytes for which one more shard is made.
 SHARD_BYTES = 1 << 24
+#: Bytes of distinct segments under one stretch that a shard takes at most.
+STRETCH_BYTES = 1 << 22
 
 
 def segments(data: np.ndarray, length: int, stretch: int) -> tuple[np.ndarray, ...]:
@@ -84,7 +89,7 @@ def _shard(length: int):
         keys, counts, names, firsts, copies, sizes = ([] for _ in range(6))
         with tempfile.TemporaryDirectory(prefix="shard-") as folder:
             path = os.path.join(folder, "segments")
-            with open(path, "wb") as joined:  # the texts of a shard may exceed memory
+            with open(path, "wb") as joined:
                 for batch in batches:
                     for held, column in zip((keys, counts, names, firsts, copies),
                                             ("key", "windows", "name", "first", "copies")):
@@ -121,8 +126,30 @@ def _shard(length: int):
     return search
 
 
+def _unique_by_hash(crowded: DataFrame, length: int) -> DataFrame:
+    """The same ranges by counting windows: no task holds more than its share."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, first, copies, text in zip(*(batch[c].to_pylist() for c in (
+                    "name", "first", "copies", "bytes"))):
+                data = np.frombuffer(text, np.uint8)
+                a, b = (window_hashes(mix[data], length, k) for k, mix in enumerate(_BYTES))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
+                    pa.array(np.full(len(a), name, np.int64)),
+                    pa.array(first + np.arange(len(a), dtype=np.int64)),
+                    pa.array(np.full(len(a), copies, np.int64))], ["a", "b", "name", "first", "copies"])
+
+    return (crowded.select("name", "first", "copies", "bytes")
+            .mapInArrow(windows, "a long, b long, name long, first long, copies long")
+            .groupBy("a", "b").agg(F.sum("copies").alias("copies"), F.min("name").alias("name"),
+                                   F.min("first").alias("first"))
+            .where("copies = 1").select("name", "first", F.lit(1).cast("long").alias("n")))
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, stretch: int = STRETCH,
-                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                          id_col: str = "doc_id", text_col: str = "text",
+                          stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts
     anywhere else.
 
@@ -165,20 +192,25 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, stretch: int =
                 [pa.array(v, t) for v, t in zip(found, (*[pa.int64()] * 4, pa.binary()))],
                 ["key", "name", "first", "windows", "bytes"])
 
-    distinct = (named.select("name", "text")
-                .mapInArrow(suspects, "key long, name long, first long, windows long, bytes binary")
-                .withColumn("digest", F.unhex(F.md5("bytes")))
-                .groupBy("key", "digest").agg(
-                    F.count("*").alias("copies"),
-                    F.first(F.struct("name", "first", "windows", "bytes")).alias("one"))
-                .select("key", "copies", "one.*"))
+    distinct = stored_once(
+        named.select("name", "text")
+        .mapInArrow(suspects, "key long, name long, first long, windows long, bytes binary")
+        .withColumn("digest", F.unhex(F.md5("bytes")))
+        .groupBy("key", "digest").agg(
+            F.count("*").alias("copies"),
+            F.first(F.struct("name", "first", "windows", "bytes")).alias("one"))
+        .select("key", "copies", "one.*"), "segments")
+    # Few by nature: each takes more than stretch_bytes of the corpus.
+    crowded = F.broadcast(distinct.groupBy("key").agg(
+        F.sum(F.col("windows") + length - 1).alias("size")).where(F.col("size") > stretch_bytes))
     search = _shard(length)
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return search(batches)
 
-    singles = (distinct.withColumn("shard", F.pmod("key", F.lit(size // SHARD_BYTES + 1)))
+    singles = (distinct.join(crowded, "key", "left_anti").withColumn("shard", F.pmod("key", F.lit(size // SHARD_BYTES + 1)))
                .groupBy("shard").applyInArrow(shard, "name long, first long, n long")
+               .unionByName(_unique_by_hash(distinct.join(crowded, "key", "left_semi"), length))
                .groupBy("name").agg(F.collect_list(F.struct("first", "n")).alias("singles")))
 
     def start():

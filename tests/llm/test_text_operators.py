@@ -66,9 +66,10 @@ def test_repeated_passages_match_brute_force(spark, texts):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words[i]), sum(gone), kept)
 
 
-def test_repeated_bytes_match_brute_force(spark, texts):
+@pytest.mark.parametrize("stretch_bytes", [0, 500, 1 << 22])
+def test_repeated_bytes_match_brute_force(spark, texts, stretch_bytes):
     got = {r.doc_id: r for r in suffix_dedup.remove_repeated_bytes(
-        frame(spark, texts), length=60, stretch=8).collect()}
+        frame(spark, texts), length=60, stretch=8, stretch_bytes=stretch_bytes).collect()}
     data = [(t or "").encode() for t in texts]
     for i, gone in enumerate(repeats(data, 60)):
         kept = bytes(b for b, g in zip(data[i], gone) if not g)
@@ -76,6 +77,24 @@ def test_repeated_bytes_match_brute_force(spark, texts):
             len(data[i]), sum(gone), kept)
 
 
+def test_no_shard_takes_a_crowded_stretch(spark, monkeypatch):
+    footer = "All rights of this footer are reserved by its author."
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefgh", k=60)) + footer + "".join(rng.choices("abcdefgh", k=60))
+             for _ in range(300)]
+    sort = suffix_dedup.unique_windows
+
+    def bounded(joined, *rest):
+        assert len(joined) < 10_000
+        return sort(joined, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "unique_windows", bounded)
+    got = suffix_dedup.remove_repeated_bytes(frame(spark, texts), length=80, stretch=16,
+                                             stretch_bytes=1_000).collect()
+    gone = repeats([t.encode() for t in texts], 80)
+    assert {r.doc_id: r.n_removed for r in got} == {i: sum(g) for i, g in enumerate(gone)}
+
+
 @pytest.mark.parametrize("block", [3, 2048])
 def test_near_duplicate_groups_match_all_pairs(spark, texts, block):
     rng = random.Random(3)
