@@ -244,12 +244,16 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without their near duplicates: of each group the one with the
-    smallest id stays, with its columns unchanged.  Rows without an id all stay, and
-    so do rows that share the smallest one."""
-    groups = group_near_duplicates(docs, words, percent)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """The documents without their near duplicates: of each group exactly one row stays,
+    one with the smallest id (rows without an id come last), with its columns unchanged.
+    Ids may repeat or be missing; texts without words are in no group and all stay."""
+    # Rows are stored with a key of their own, which a second reading cannot change.
+    keyed = stored_once(docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"),
+        F.monotonically_increasing_id().alias("row"))), "keyed-documents")
+    first = group_near_duplicates(keyed, words, percent, id_col="_key").where(
+        "_key = component_id").select(F.col("_key.row").alias("_first"))
+    return keyed.join(first, keyed["_key.row"] == first["_first"], "left_semi").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

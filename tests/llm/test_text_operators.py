@@ -117,6 +117,17 @@ def test_near_duplicate_groups_match_all_pairs(spark, texts, block):
         i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, one), (1, two), (2, two), (None, three), (None, three), (3, one),
+            (None, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = ngram_join.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, one), (1, two), (None, three), (None, None), (4, "")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("u"), (F.col("id") - 1).alias("v"))
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 0) for i in range(60)}
