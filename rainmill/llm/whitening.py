@@ -82,6 +82,7 @@ def refined_eigenvectors(matrix: np.ndarray, rounds: int = 30) -> tuple[np.ndarr
     for _ in range(rounds):
         r = eye - x.T @ x
         s = x.T @ a @ x
+        r, s = (r + r.T) / 2, (s + s.T) / 2  # differences by rounding would grow below
         values = np.diag(s) / (1 - np.diag(r))
         off = s - np.diag(np.diag(s))
         error = 2 * (np.linalg.norm(off.astype(float)) + np.linalg.norm(r.astype(float)))
