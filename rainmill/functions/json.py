@@ -7,25 +7,37 @@ a JSON string, so type checks never depend on casts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
-
 
 def parse_json(text: Column | str) -> Column:
     """VARIANT of the text, or null when it is not one valid JSON value.
 
-    The parser stops after the first value and ignores what follows.  Put into an
-    array before a 7, the text must be its first element and the 7 its second and last,
-    which rules out trailing text and several values.  An object that repeats a key is
-    not valid either.
+    The parser stops after the first value and ignores what follows.  So the text is put
+    into an array before its own hash: only one whole value leaves the hash in second
+    place, and no text can hold its own hash to close the array early.  An object that
+    repeats a key is not valid either.
     """
+    return _parsed(text)[0]
+
+
+def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``, the ``parse_json`` value of the column ``text``.
+
+    The value comes out of a generator.  The optimizer copies the expression of a plain
+    column into every filter and field that uses it, and each copy parses the text anew.
+    """
+    return df.select("*", F.explode(_parsed(text)).alias(name))
+
+
+def _parsed(text: Column | str) -> Column:
+    """An array with the one value."""
     text = F.col(text) if isinstance(text, str) else text
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",7]")))
-    whole = F.coalesce(F.try_variant_get(pair, "$[1]", "int") == 7, F.lit(False)) & \
-        F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "bigint") == mark, F.try_variant_get(p, "$[0]", "variant")))
 
 
 def is_json_object(text: Column | str, parsed: Column | None = None) -> Column:
@@ -46,7 +58,7 @@ def json_type(parsed: Column, path: str) -> Column:
 
 def json_number(parsed: Column, path: str) -> Column:
     """The value as a double when it is a JSON number, else null."""
-    return F.when(json_type(parsed, path).rlike(_NUMERIC_TYPE),
+    return F.when(~json_type(parsed, path).isin("STRING", "BOOLEAN"),
                   F.try_variant_get(parsed, f"$.{path}", "double"))
 
 

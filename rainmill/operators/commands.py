@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainmill.functions.json import is_json_object, json_text, parse_json
+from rainmill.functions.json import is_json_object, json_text, with_json
 from rainmill.functions.text import id_suffix
 from rainmill.operators.sequence import last_value_before, previous_row
 
@@ -34,8 +34,7 @@ def classify_commands(commands: DataFrame, things: DataFrame) -> DataFrame:
     staged = commands.select("seq", "received_at", "payload", zone.alias("zone"),
                              F.concat(F.lit("SP_"), zone).alias("_candidate"))
     staged = staged.join(sprinklers, staged["_candidate"] == sprinklers["zone_sprinkler"], "left")
-    v = parse_json(F.col("payload"))
-    staged = staged.withColumn("_v", v)
+    staged = with_json(staged, "payload", "_v")
     device = json_text(F.col("_v"), "device_id")
     state = json_text(F.col("_v"), "sprinkler_state")
     outcome = (F.when(~is_json_object(F.col("payload"), F.col("_v")), F.lit("malformed"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainmill.functions.json import is_json_object, json_number, json_text, parse_json
+from rainmill.functions.json import is_json_object, json_number, json_text, with_json
 from rainmill.functions.text import command_topic
 from rainmill.functions.time import format_device_time, parse_device_time
 from rainmill.operators.latest import resolve_last_write, validity_periods
@@ -41,9 +41,7 @@ def decode_batches(batches: DataFrame) -> DataFrame:
         "batch_id", "invoked_at", F.col("pos").cast("int").alias("pos"),
         F.col("rec.kinesis.sequenceNumber").alias("sequence_number"),
         text.alias("_text"))
-    v = parse_json(F.col("_text"))
-    ok = is_json_object(F.col("_text"), v)
-    parsed = parsed.withColumn("_v", v).withColumn("ok", ok)
+    parsed = with_json(parsed, "_text", "_v").withColumn("ok", is_json_object("_text", F.col("_v")))
 
     def when_ok(c: Column) -> Column:
         return F.when(F.col("ok"), c)
@@ -65,20 +63,22 @@ def registration_periods(provisions: DataFrame) -> DataFrame:
         .withColumnRenamed("ts", "valid_from")
 
 
-def attach_registration(rows: DataFrame, periods: DataFrame, at: Column) -> DataFrame:
+def attach_registration(rows: DataFrame, periods: DataFrame, at: Column,
+                        until: Column | None = None) -> DataFrame:
     """Each row with the registration of its exact device_id in force at ``at``;
-    rows without one are left out."""
+    rows without one are left out.  ``until``: see ``attach_in_force``."""
     found = attach_in_force(rows, periods, {"device_id": "device_id"}, at, "valid_from",
-                            ["mapped_sprinkler_id", "lat", "lon"], "_registration")
+                            ["mapped_sprinkler_id", "lat", "lon"], "_registration", "valid_to", until)
     return found.where("_registration is not null").select(*rows.columns, "_registration.*")
 
 
 def enrich_batch_readings(decoded: DataFrame, reg_periods: DataFrame,
-                          weather_periods: DataFrame) -> DataFrame:
-    """Batch readings with sprinkler and weather as of the cycle time."""
+                          weather_periods: DataFrame, until: Column | None = None) -> DataFrame:
+    """Batch readings with sprinkler and weather as of the cycle time; no cycle is later
+    than ``until``."""
     readings = decoded.where(F.col("ok") & F.col("device_id").isNotNull())
-    with_reg = attach_registration(readings, reg_periods, F.col("invoked_at"))
-    return attach_weather(with_reg, weather_periods, F.col("invoked_at"))
+    with_reg = attach_registration(readings, reg_periods, F.col("invoked_at"), until)
+    return attach_weather(with_reg, weather_periods, F.col("invoked_at"), until=until)
 
 
 def zone_means(enriched: DataFrame, group: list[str]) -> DataFrame:
@@ -127,11 +127,12 @@ def state_periods(states: DataFrame) -> DataFrame:
     return validity_periods(resolved, ["device_id"], "ts", "valid_to")
 
 
-def attach_state(scored: DataFrame, periods: DataFrame, at: Column) -> DataFrame:
+def attach_state(scored: DataFrame, periods: DataFrame, at: Column,
+                 until: Column | None = None) -> DataFrame:
     """Each scored sprinkler's stored state row in force at ``at``, however old;
     sprinklers without one are left out."""
     found = attach_in_force(scored, periods, {"device_id": "device_id"}, at, "ts",
-                            ["ts", "sprinkler_state", "type", "lat", "lon"], "_state")
+                            ["ts", "sprinkler_state", "type", "lat", "lon"], "_state", "valid_to", until)
     return found.where("_state is not null").select(
         *scored.columns, F.col("_state.ts").alias("_s_ts"),
         F.col("_state.sprinkler_state").alias("prev_state"),

@@ -45,11 +45,15 @@ def map_assignments(maps: DataFrame) -> DataFrame:
 
 
 def id_high_water(things: DataFrame) -> DataFrame:
-    """Greatest numeric id suffix per kind (Soil_Sensor, Sprinkler), or 0."""
-    n = numeric_suffix(F.col("thing_name"))
+    """Greatest numeric id suffix per kind (Soil_Sensor, Sprinkler), or 0.
+
+    Suffixes beyond the range of a long are no ids that could be counted on from, and
+    are left out.
+    """
+    n = numeric_suffix(F.col("thing_name")).try_cast("long")
     kind = F.col("thing_type_name")
 
     def top(k: str):
-        return F.coalesce(F.max(F.when(kind == k, n)), F.lit(0)).cast("long")
+        return F.coalesce(F.max(F.when(kind == k, n)), F.lit(0))
 
     return things.agg(top("Soil_Sensor").alias("max_sensor"), top("Sprinkler").alias("max_sprinkler"))

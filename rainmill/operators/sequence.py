@@ -127,28 +127,34 @@ def last_value_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def attach_in_force(events: DataFrame, periods: DataFrame, keys: dict[str, str], at: Column,
-                    start: str, values: Sequence[str], out: str = "in_force") -> DataFrame:
+                    start: str, values: Sequence[str], out: str = "in_force",
+                    end: str | None = None, until: Column | None = None) -> DataFrame:
     """Add ``out``, a struct of ``values``: the row of ``periods`` in force at ``at``.
 
     ``keys`` maps event columns to period columns.  The row in force is the one
     with the greatest ``start`` up to and including ``at``; ``periods`` holds one row
-    per key and start.  Events are merged with the starts in time order and carry the
-    last one forward, so the work follows the rows and not their pairs.  Every event
-    stays; without a row in force, a key or a time, ``out`` is null.
+    per key and start, and ``end`` names the column with the key's next start if it has
+    one.  Every event stays; without a row in force, a key or a time, ``out`` is null.
+
+    Each period is listed once per UTC day that it covers, up to ``until``, which no
+    event may exceed (without it, the events are read once more for their latest time).
+    Events join on key and day, so they are shuffled once at most, and each meets only
+    the periods of its own day, however long the key's history is.
     """
+    until = events.select(F.max(at)).scalar() if until is None else until
+    known = periods.dropna(subset=[*keys.values(), start])
+    if end is None:
+        known = next_row(known, [*keys.values()], [start], [])
+        end = f"next_{start}"
     names = [f"_key{i}" for i in range(len(keys))]
-    packed = events.select(
-        F.struct(*[events[c] for c in events.columns]).alias("_event"),
-        *[events[c].alias(n) for n, c in zip(names, keys)], at.alias("_at"),
-        F.lit(1).alias("_kind"))
-    known = periods.dropna(subset=[*keys.values(), start]).select(
-        F.lit(None).cast(packed.schema["_event"].dataType).alias("_event"),
-        *[F.col(c).alias(n) for n, c in zip(names, keys.values())], F.col(start).alias("_at"),
-        F.lit(0).alias("_kind"), F.struct(*values).alias("_values"))
-    merged = known.unionByName(packed, allowMissingColumns=True)
-    carried = last_value_before(merged, names, ["_at", "_kind"], "_values", out,
-                                bucket=time_bucket("_at"))
-    return carried.where("_kind = 1").select("_event.*", out)
+    by_day = known.where(F.col(start) <= until).select(
+        *[F.col(c).alias(n) for n, c in zip(names, keys.values())],
+        F.col(start).alias("_from"), F.col(end).alias("_to"), F.struct(*values).alias(out),
+        F.explode(F.sequence(F.to_date(start), F.to_date(F.least(end, until)))).alias("_day"))
+    same = [F.col(c) == F.col(n) for c, n in zip(keys, names)]
+    found = events.join(by_day, reduce(lambda a, b: a & b, same) & (F.to_date(at) == F.col("_day")) & (
+        at >= F.col("_from")) & (F.col("_to").isNull() | (at < F.col("_to"))), "left")
+    return found.select(*events.columns, out)
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],

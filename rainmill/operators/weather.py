@@ -10,22 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainmill.functions.json import json_number, parse_json
+from rainmill.functions.json import json_number, with_json
 from rainmill.operators.latest import greatest_per_group, validity_periods
 from rainmill.operators.sequence import attach_in_force
 
 
 def parse_responses(weather: DataFrame) -> DataFrame:
     """Add cod, weather_ok, temperature and humidity parsed from ``body``."""
-    v = parse_json(F.col("body"))
+    parsed = with_json(weather, "body", "_v")
+    v = F.col("_v")
     cod = json_number(v, "cod")
     temp = json_number(v, "main.temp")
     hum = json_number(v, "main.humidity")
     ok200 = F.coalesce(cod == 200, F.lit(False))
     ok = ok200 & temp.isNotNull() & hum.isNotNull()
-    return weather.select(
+    return parsed.select(
         *weather.columns,
-        cod.cast("int").alias("cod"),
+        cod.try_cast("int").alias("cod"),
         ok.alias("weather_ok"),
         F.when(ok200, temp).otherwise(F.lit(0.0)).alias("temperature"),
         F.when(ok200, hum).otherwise(F.lit(0.0)).alias("humidity"),
@@ -50,14 +51,14 @@ def weather_periods(weather: DataFrame) -> DataFrame:
 
 
 def attach_weather(points: DataFrame, periods: DataFrame, at: Column,
-                   lat: str = "lat", lon: str = "lon") -> DataFrame:
+                   lat: str = "lat", lon: str = "lon", until: Column | None = None) -> DataFrame:
     """Attach the weather in force at ``at`` for each point's location.
 
     No point is lost: a location with no response, or a null coordinate, gets
-    0 and 0 and ``weather_ok`` false.
+    0 and 0 and ``weather_ok`` false.  ``until``: see ``attach_in_force``.
     """
     found = attach_in_force(points, periods, {lat: "lat", lon: "lon"}, at, "fetched_at",
-                            ["temperature", "humidity", "weather_ok"], "_weather")
+                            ["temperature", "humidity", "weather_ok"], "_weather", "valid_to", until)
     known = F.col("_weather").isNotNull()
     return found.select(
         *points.columns,

@@ -60,7 +60,8 @@ def enriched_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     readings, prov = tables(spark, base_dir, "soil_readings", "sensor_provisions")
     needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature")
     resolved = resolve_last_write(needed)
-    return C.attach_registration(resolved, C.registration_periods(prov), F.col("ts"))
+    return C.attach_registration(resolved, C.registration_periods(prov), F.col("ts"),
+                                 readings.select(F.max("ts")).scalar())
 
 
 def enrich_readings_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,9 +49,11 @@ def replay_scores(spark: SparkSession, base_dir: str,
                               F.col("window_start") + F.make_dt_interval(
                                   F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))))
     at = F.col("window_end")
-    with_reg = C.attach_registration(per_sensor, C.registration_periods(prov), at)
+    until = readings.select(F.max("ts")).scalar() + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))
+    with_reg = C.attach_registration(per_sensor, C.registration_periods(prov), at, until)
     with_reg = with_reg.where(F.col("mapped_sprinkler_id").isNotNull())
-    enriched = attach_weather(with_reg, weather_periods(weather), at)
+    enriched = attach_weather(with_reg, weather_periods(weather), at, until=until)
     temp_ok = F.col("temperature").isNotNull() & ~F.isnan("temperature")
     hum_ok = F.col("humidity").isNotNull() & ~F.isnan("humidity")
     zone = (enriched.groupBy(F.col("mapped_sprinkler_id").alias("device_id"),

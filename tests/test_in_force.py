@@ -34,7 +34,7 @@ def test_lookup_matches_a_plain_search(spark):
 
 def test_json_objects_stand_alone(spark):
     texts = ['{"a":1}', ' {"a":{"b":[1]}} ', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1},7',
-             '{"a":1},7,null', "[1]", "1", "", None, '{"a":']
+             '{"a":1},7,null', '{"a":1},7] junk', '{"a":1}]', "[1]", "1", "", None, '{"a":']
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     assert [r.i for r in rows.where(is_json_object("t")).orderBy("i").collect()] == [0, 1]
 
