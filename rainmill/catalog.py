@@ -8,9 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rainmill import streaming
-from rainmill.plans import audit, control, fleet, ingest, readings, registry, replay, usage
+from rainmill.plans import (
+    audit, control, fleet, ingest, moisture, readings, recovery, registry, replay, usage,
+)
 
-_MODULES = (control, replay, usage, ingest, audit, fleet, registry, readings, streaming)
+_MODULES = (control, replay, usage, ingest, audit, fleet, registry, readings, moisture, recovery, streaming)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainmill.functions.json import is_json_object, json_text, with_json
-from rainmill.functions.text import id_suffix
-from rainmill.operators.sequence import last_value_before, previous_row
+from rainmill.functions.text import command_topic, id_suffix
+from rainmill.functions.time import format_device_time
+from rainmill.operators.latest import resolve_last_write
+from rainmill.operators.sequence import exact_percentile, last_value_before, previous_row
 
 INITIAL_STATE = "OFF"
 
@@ -71,6 +73,41 @@ def apply_commands(classified: DataFrame) -> DataFrame:
         before.alias("state_before"), F.col("requested_state").alias("state_after"))
 
 
+def state_switches(states: DataFrame) -> DataFrame:
+    """State rows 'ON' or 'OFF' that differ from the sprinkler's row before, 'OFF' at first."""
+    resolved = resolve_last_write(states.select("device_id", "ts", "seq", "sprinkler_state"))
+    kept = resolved.where(F.col("sprinkler_state").isin("ON", "OFF")).drop("seq")
+    before = previous_row(kept, ["device_id"], ["ts"], ["sprinkler_state"])
+    return before.where(F.col("sprinkler_state") != F.coalesce("prev_sprinkler_state", F.lit(INITIAL_STATE))) \
+        .select("device_id", "ts", "sprinkler_state")
+
+
+def delivery_latency(states: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per sprinkler its switches, how many had their command delivered, and the latency.
+
+    A command belongs to the switch whose sprinkler, state and time (to the second) it
+    carries, on that sprinkler's topic.  The first delivery counts, so repeats change
+    nothing.  The 95th percentile is exact.
+    """
+    sent = with_json(deliveries, "payload", "_v").where(is_json_object("payload", F.col("_v")))
+    device, request, state, at = (json_text(F.col("_v"), f) for f in (
+        "device_id", "request", "sprinkler_state", "timestamp"))
+    first = (sent.where((F.col("topic") == command_topic(device)) & (request == "status_change_command"))
+             .groupBy(device.alias("device_id"), state.alias("sprinkler_state"), at.alias("second"))
+             .agg(F.min("received_at").alias("received_at")))
+    switches = state_switches(states).withColumn("second", format_device_time(F.col("ts")))
+    latency = F.unix_micros("received_at") - F.unix_micros("ts")
+    met = switches.join(first, ["device_id", "sprinkler_state", "second"], "left") \
+        .select("device_id", latency.alias("latency"))
+    totals = met.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("switches"), F.count("latency").alias("delivered"),
+        (F.avg("latency") / 1e6).alias("mean_latency"), (F.max("latency") / 1e6).alias("max_latency"))
+    p95 = exact_percentile(met, ["device_id"], "latency", 95, "p95")
+    return totals.join(p95, "device_id", "left").select(
+        "device_id", "switches", "delivered", "mean_latency", (F.col("p95") / 1e6).alias("p95_latency"),
+        "max_latency")
+
+
 def audit(classified: DataFrame) -> DataFrame:
     """Every message with its outcome, effect and the sprinkler's state after it.
 

@@ -181,6 +181,56 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                          F.greatest(F.col("_local"), F.col("_before")).alias(out))
 
 
+def running_sums_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                        sums: dict[str, Column], bucket: Column | None = None) -> DataFrame:
+    """Add columns with the sums of values over all rows strictly before each row, per
+    key; 0 before the first.
+
+    ``sums`` maps the new names to the values.  The difference between two rows is the
+    sum over what lies between them, so sums over many overlapping ranges cost two reads
+    each.  Values of whole-number or decimal type make it exact.
+    """
+    keys, order = list(keys), list(order)
+    b = df.withColumns({"_bucket": _default_bucket(order, df) if bucket is None else bucket,
+                        **{f"_v_{n}": v for n, v in sums.items()}})
+    w = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    b = b.withColumns({f"_local_{n}": F.sum(f"_v_{n}").over(w) for n in sums})
+    ws = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = b.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_v_{n}") for n in sums])
+    summary = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                             F.col("_bucket").alias("_k_bucket"),
+                             *[F.sum(f"_v_{n}").over(ws).alias(f"_before_{n}") for n in sums])
+    joined = b.join(summary, _same_slice(b, summary, keys), "left")
+    return joined.select(*[df[c] for c in df.columns], *[
+        (F.coalesce(f"_local_{n}", F.lit(0)) + F.coalesce(f"_before_{n}", F.lit(0))).alias(n)
+        for n in sums])
+
+
+def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int,
+                     out: str, width: int = 1_000_000) -> DataFrame:
+    """Per key the smallest whole-numbered ``value`` that at least ``percent`` % of its
+    values do not exceed; nulls do not count.
+
+    Values are counted, not gathered: first per range of ``width``, which tells the range
+    that holds the answer, then one by one within that range alone.  So no task ever
+    holds more than ``width`` different values of a key.
+    """
+    keys = list(keys)
+    counts = (rows.where(F.col(value).isNotNull())
+              .groupBy(*keys, F.floor(F.col(value) / width).alias("_range"), value)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(*keys)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_in")).select(
+        *keys, "_range", F.sum("_in").over(w).alias("_all"),
+        F.sum("_in").over(w.orderBy("_range")).alias("_upto"), "_in")
+    reached = F.col("_upto") * 100 >= F.col("_all") * percent
+    holds = ranges.where(reached & ((F.col("_upto") - F.col("_in")) * 100 < F.col("_all") * percent))
+    within = counts.join(holds, [*keys, "_range"]).withColumn(
+        "_upto", F.col("_upto") - F.col("_in") + F.sum("_n").over(w.orderBy(value)))
+    return within.where(reached).groupBy(*keys).agg(F.min(value).alias(out))
+
+
 def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """Number rows 1..n in a total order without gathering them in one task.
 

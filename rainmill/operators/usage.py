@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from rainmill.functions.text import short_decimal
 from rainmill.functions.time import seconds_between
 from rainmill.operators.latest import resolve_last_write
-from rainmill.operators.sequence import global_rank, next_row, previous_row
+from rainmill.operators.sequence import (
+    attach_in_force, global_rank, next_row, previous_row, running_sums_before,
+)
 
 DAY_SECONDS = 86_400
 
@@ -100,6 +102,59 @@ def usage_extremes(intervals: DataFrame) -> DataFrame:
         F.col("x.kind").alias("kind"), *[F.col(f"x.r.{c}").alias(c) for c in cols])
 
 
+def metered_periods(flow_rates: DataFrame) -> DataFrame:
+    """Validity periods of measured flow rates, each with what a sprinkler that never
+    stops would have used before it: ``litres_before``, and ``known_before``, the
+    microseconds with a known rate."""
+    resolved = resolve_last_write(flow_rates, ("device_id", "valid_from"))
+    periods = next_row(resolved, ["device_id"], ["valid_from"], [])
+    rate = F.when(~F.isnan("litres_per_second"), F.col("litres_per_second"))
+    lasted = F.unix_micros("next_valid_from") - F.unix_micros("valid_from")
+    periods = periods.select("device_id", "valid_from", F.col("next_valid_from").alias("valid_to"),
+                             rate.alias("rate"), F.when(rate.isNotNull(), lasted).alias("known"))
+    return running_sums_before(periods, ["device_id"], ["valid_from"], {
+        "litres_before": F.col("rate") * F.col("known") / 1e6, "known_before": F.col("known")})
+
+
+def water_volume(intervals: DataFrame, flow_rates: DataFrame, as_of: str) -> DataFrame:
+    """Litres and unmetered ON seconds per sprinkler and location.
+
+    Running totals of the flow are read at the start and the end of each interval, so an
+    interval may span any number of rates.  ON time before a sprinkler's first rate, or
+    while its rate is null or NaN, is unmetered; without any metered time, litres is null.
+    """
+    until = F.lit(as_of).cast("timestamp")
+    values = ["valid_from", "rate", "litres_before", "known_before"]
+    periods = metered_periods(flow_rates)
+    read = intervals
+    for end in ("start", "end"):
+        read = attach_in_force(read, periods, {"device_id": "device_id"}, F.col(f"{end}_time"),
+                               "valid_from", values, f"_{end}", "valid_to", until)
+
+    def since(end: str, start: Column) -> Column:
+        """Microseconds of known rate from ``start`` to an end of the interval."""
+        known = F.col(f"_{end}.rate").isNotNull()
+        return F.when(known, F.unix_micros(f"{end}_time") - F.unix_micros(start)).otherwise(0)
+
+    def total(end: str) -> tuple[Column, Column]:
+        before = since(end, F.col(f"_{end}.valid_from"))
+        litres = F.coalesce(F.col(f"_{end}.rate"), F.lit(0.0)) * before / 1e6
+        return (F.coalesce(F.col(f"_{end}.litres_before") + litres, F.lit(0.0)),
+                F.coalesce(F.col(f"_{end}.known_before") + before, F.lit(0)))
+
+    (litres_start, known_start), (litres_end, known_end) = total("start"), total("end")
+    # Within one period the product is exact, and most intervals lie within one.
+    single = F.col("_start.valid_from") == F.col("_end.valid_from")
+    litres = F.when(single, F.col("_end.rate") * since("end", F.col("start_time")) / 1e6) \
+        .otherwise(litres_end - litres_start)
+    known = known_end - known_start
+    lasted = F.unix_micros("end_time") - F.unix_micros("start_time")
+    return read.select("device_id", "lat", "lon", F.when(known > 0, litres).alias("litres"),
+                       (lasted - known).alias("unmetered")) \
+        .groupBy("device_id", "lat", "lon") \
+        .agg(F.sum("litres").alias("litres"), (F.sum("unmetered") / 1e6).alias("unmetered_seconds"))
+
+
 def bar_label(device_id: Column, lat: Column, lon: Column) -> Column:
     """Chart label '<id>:<lat>,\\n<lon>' with coordinates rounded to 4 places."""
     return F.concat(device_id, F.lit(":"), short_decimal(lat), F.lit(",\n"),

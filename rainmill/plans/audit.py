@@ -19,6 +19,12 @@ def classify_commands(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", "zone", "device_id", "outcome", "requested_state", "req_topic", "req_resp_topic")
 
 
+def command_delivery_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long controller commands take per sprinkler until they arrive on the command
+    topic, and how many never do."""
+    return K.delivery_latency(*tables(spark, base_dir, "sprinkler_states", "command_deliveries"))
+
+
 def apply_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid command applied or a no-op, with the state before and after."""
     return K.apply_commands(_classified(spark, base_dir))

@@ -10,7 +10,7 @@ from rainmill.operators.latest import resolve_last_write
 from rainmill.operators.sequence import previous_row
 from rainmill.operators.weather import failure_rate
 from rainmill.plans._common import output_dir, tables
-from rainmill.plans.registry import enriched_as_of
+from rainmill.plans.registry import registered_readings
 from rainmill.sources.tables import write_table
 
 GAP_HOURS = 6
@@ -73,7 +73,8 @@ def daily_sensor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_zone_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sprinkler zone and UTC day, from readings matched to the registration then in force."""
-    rows = enriched_as_of(spark, base_dir).where(F.col("mapped_sprinkler_id").isNotNull())
+    rows = registered_readings(*tables(
+        spark, base_dir, "soil_readings", "sensor_provisions")).where(F.col("mapped_sprinkler_id").isNotNull())
     m, t = R.clean(F.col("soil_moisture")), R.clean(F.col("soil_temperature"))
     return (rows.groupBy(F.col("mapped_sprinkler_id").alias("device_id"),
                          F.to_date("ts").alias("day"))
@@ -91,7 +92,8 @@ def approx_moisture_quantiles_by_zone(spark: SparkSession, base_dir: str,
     map-side, so a hot zone never gathers its values in one place; relative
     rank error is at most 1/accuracy.
     """
-    rows = enriched_as_of(spark, base_dir).where(F.col("mapped_sprinkler_id").isNotNull())
+    rows = registered_readings(*tables(
+        spark, base_dir, "soil_readings", "sensor_provisions")).where(F.col("mapped_sprinkler_id").isNotNull())
     m = R.clean(F.col("soil_moisture"))
     q = F.percentile_approx(m, [0.1, 0.5, 0.9], accuracy)
     return (rows.where(m.isNotNull())
@@ -135,7 +137,8 @@ def sensor_reading_drift(spark: SparkSession, base_dir: str, margin: float = 15.
     minus the sensor's own, so no sensor is compared pairwise.  Rows where
     either gap exceeds ``margin`` point at a failing or misplaced probe.
     """
-    rows = enriched_as_of(spark, base_dir).where(F.col("mapped_sprinkler_id").isNotNull())
+    rows = registered_readings(*tables(
+        spark, base_dir, "soil_readings", "sensor_provisions")).where(F.col("mapped_sprinkler_id").isNotNull())
     m, t = R.clean(F.col("soil_moisture")), R.clean(F.col("soil_temperature"))
     per_sensor = (rows.groupBy(F.col("mapped_sprinkler_id").alias("zone"), "device_id",
                                F.to_date("ts").alias("day"))

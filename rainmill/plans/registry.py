@@ -56,8 +56,8 @@ def sensor_registration_periods(spark: SparkSession, base_dir: str) -> DataFrame
         "device_id", "valid_from", "valid_to", "seq", "lat", "lon", "mapped_sprinkler_id")
 
 
-def enriched_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    readings, prov = tables(spark, base_dir, "soil_readings", "sensor_provisions")
+def registered_readings(readings: DataFrame, prov: DataFrame) -> DataFrame:
+    """Stored readings, one per device and second, with the registration in force then."""
     needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature")
     resolved = resolve_last_write(needed)
     return C.attach_registration(resolved, C.registration_periods(prov), F.col("ts"),
@@ -66,7 +66,8 @@ def enriched_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_readings_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stored reading with the registration in force at its own time."""
-    return enriched_as_of(spark, base_dir).select(
+    readings, prov = tables(spark, base_dir, "soil_readings", "sensor_provisions")
+    return registered_readings(readings, prov).select(
         "device_id", "ts", "seq", "soil_moisture", "soil_temperature",
         "mapped_sprinkler_id", "lat", "lon")
 

@@ -25,15 +25,13 @@ def _clean(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def replay_scores(spark: SparkSession, base_dir: str,
+def window_scores(readings: DataFrame, prov: DataFrame, weather: DataFrame,
                   window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Zone score per sprinkler and window, with the previous window's score.
 
     Readings are reduced per (device, window) before any join, so the
     registration and weather joins see one row per sensor and window.
     """
-    readings, prov, weather = tables(spark, base_dir, "soil_readings",
-                                     "sensor_provisions", "weather_responses")
     micros = window_seconds * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros("ts") / micros) * micros)
     needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature")
@@ -69,7 +67,12 @@ def replay_scores(spark: SparkSession, base_dir: str,
     return previous_row(scored, ["device_id"], ["window_start"], ["score"])
 
 
-def _decide(scores: DataFrame, cutoff: float | Column) -> DataFrame:
+def _stored_scores(spark: SparkSession, base_dir: str, window_seconds: int) -> DataFrame:
+    return window_scores(*tables(spark, base_dir, "soil_readings", "sensor_provisions",
+                                 "weather_responses"), window_seconds)
+
+
+def decisions(scores: DataFrame, cutoff: float | Column) -> DataFrame:
     high = F.coalesce((F.col("score") > cutoff) & ~F.isnan("score"), F.lit(False))
     prev_high = F.coalesce((F.col("prev_score") > cutoff) & ~F.isnan("prev_score"),
                            F.lit(False))
@@ -85,15 +88,15 @@ def replay_control_cycles(spark: SparkSession, base_dir: str,
                           cutoff: float = C.DEFAULT_CUTOFF,
                           window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Every control decision over the reading history, one per sprinkler and window."""
-    return _decide(replay_scores(spark, base_dir, window_seconds), cutoff)
+    return decisions(_stored_scores(spark, base_dir, window_seconds), cutoff)
 
 
 def replay_commands(spark: SparkSession, base_dir: str, cutoff: float = C.DEFAULT_CUTOFF,
                     window_seconds: int = WINDOW_SECONDS,
                     out_dir: str | None = None) -> DataFrame:
     """Command messages the backfilled history would have sent, written to an outbox."""
-    decisions = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
-    msgs = C.change_commands(decisions, "window_end", ["device_id", "window_end"])
+    decided = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
+    msgs = C.change_commands(decided, "window_end", ["device_id", "window_end"])
     out = output_dir(spark, out_dir, "replay_outbox")
     write_parts(msgs, out)
     return spark.read.parquet(out).select("device_id", "window_end", "topic", "payload")
@@ -106,7 +109,7 @@ def replay_cutoff_sweep(spark: SparkSession, base_dir: str,
 
     Scores are computed once; the cutoffs fan out with a generator, not a join.
     """
-    scores = replay_scores(spark, base_dir, window_seconds)
+    scores = _stored_scores(spark, base_dir, window_seconds)
     fanned = scores.withColumn("cutoff", F.explode(F.array(*[F.lit(float(c)) for c in cutoffs])))
     high = F.coalesce((F.col("score") > F.col("cutoff")) & ~F.isnan("score"), F.lit(False))
     prev_high = F.coalesce((F.col("prev_score") > F.col("cutoff")) & ~F.isnan("prev_score"),
@@ -129,8 +132,8 @@ def replay_vs_command_log(spark: SparkSession, base_dir: str,
     """
     from rainmill.operators.commands import classify_commands
 
-    decisions = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
-    replayed = (decisions.where("changed")
+    decided = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
+    replayed = (decided.where("changed")
                 .groupBy("device_id", F.to_date("window_end").alias("day"))
                 .agg(F.count(F.lit(1)).alias("replayed"),
                      F.count(F.when(F.col("sprinkler_state") == "ON", 1)).alias("replayed_on")))
@@ -158,9 +161,9 @@ def zone_score_distribution(spark: SparkSession, base_dir: str,
     Many windows within ``band`` of the cutoff, or many switches, point at a
     zone where a hysteresis band would save valve wear.
     """
-    decisions = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
+    decided = replay_control_cycles(spark, base_dir, cutoff, window_seconds)
     near = F.abs(F.col("score") - F.lit(cutoff)) <= F.lit(band)
-    return (decisions.groupBy("device_id", F.to_date("window_start").alias("day"))
+    return (decided.groupBy("device_id", F.to_date("window_start").alias("day"))
             .agg(F.count(F.lit(1)).alias("windows"),
                  F.min("score").alias("score_min"), F.avg("score").alias("score_mean"),
                  F.max("score").alias("score_max"),

@@ -34,6 +34,13 @@ def usage_totals(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF,
     return U.usage_totals(usage_intervals(spark, base_dir, as_of, days))
 
 
+def sprinkler_water_volume(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF,
+                           days: int = REPORT_DAYS) -> DataFrame:
+    """Litres per sprinkler and location over the report window, by measured flow rates."""
+    (rates,) = tables(spark, base_dir, "sprinkler_flow_rates")
+    return U.water_volume(usage_intervals(spark, base_dir, as_of, days), rates, as_of)
+
+
 def usage_extremes(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF,
                    days: int = REPORT_DAYS) -> DataFrame:
     """The single shortest and longest interval of the report window."""

@@ -53,6 +53,14 @@ TABLES: dict[str, StructType] = {
     "command_log": _schema(
         ("seq", LongType()), ("received_at", TimestampType()), ("topic", StringType()),
         ("payload", StringType())),
+    # commands as the broker delivered them, stamped with the state row they belong to
+    "command_deliveries": _schema(
+        ("seq", LongType()), ("received_at", TimestampType()), ("topic", StringType()),
+        ("payload", StringType())),
+    # measured valve flow rates; a rate holds until the sprinkler's next one
+    "sprinkler_flow_rates": _schema(
+        ("seq", LongType()), ("device_id", StringType()), ("valid_from", TimestampType()),
+        ("litres_per_second", DoubleType())),
     # device registry listing
     "things": _schema(
         ("thing_name", StringType()), ("thing_type_name", StringType()),

@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["soil_readings", "sensor_provisions", "sprinkler_states", "device_messages",
-          "stream_batches", "weather_responses", "command_log", "things", "zone_maps"]
+          "stream_batches", "weather_responses", "command_log", "things", "zone_maps", "command_deliveries",
+          "sprinkler_flow_rates"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

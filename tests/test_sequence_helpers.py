@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rainmill.operators.sequence import (
-    global_rank, last_value_before, next_row, previous_row, running_max_before, seq_bucket,
+    exact_percentile, global_rank, last_value_before, next_row, previous_row, running_max_before,
+    running_sums_before, seq_bucket,
 )
 
 ROWS = st.lists(
@@ -83,3 +84,27 @@ def test_global_rank_is_dense_and_ordered(spark, n):
     assert sorted(r["rank"] for r in ranked) == list(range(1, n + 1))
     order = [(r.x, r.d) for r in sorted(ranked, key=lambda r: r["rank"])]
     assert order == sorted(data)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=ROWS, width=st.integers(min_value=1, max_value=7))
+def test_running_sums(spark, rows, width):
+    df, data = frame(spark, rows)
+    got = {r.o: (r.total, r.rows) for r in running_sums_before(
+        df, ["k"], ["o"], {"total": F.col("v"), "rows": F.lit(1)}, seq_bucket("o", width)).collect()}
+    for seq in brute(data).values():
+        for i, (o, _) in enumerate(seq):
+            assert got[o] == (sum(v or 0 for _, v in seq[:i]), i)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=ROWS, width=st.integers(min_value=1, max_value=70), percent=st.sampled_from([1, 50, 95, 100]))
+def test_exact_percentile(spark, rows, width, percent):
+    df, data = frame(spark, rows)
+    got = {r.k: r.p for r in exact_percentile(df, ["k"], "v", percent, "p", width).collect()}
+    want = {}
+    for k, seq in brute(data).items():
+        values = sorted(v for _, v in seq if v is not None)
+        if values:
+            want[k] = next(v for i, v in enumerate(values, 1) if 100 * i >= percent * len(values))
+    assert got == want
