@@ -15,9 +15,12 @@ import base64
 import hashlib
 import os
 import re
+import unicodedata
+from functools import cache
 
 import ahocorasick
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField
 
@@ -38,19 +41,48 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@cache
+def newer_letters() -> str:
+    """Letters and digits of this Unicode version that tiktoken does not know yet.
+
+    Only characters that Python's own, older tables leave unassigned can be new.  Each is
+    put behind an "a"; the two stay together if the library takes both for one kind.
+    """
+    recent = [c for c in map(chr, range(0x80, 0x110000))
+              if unicodedata.category(c) == "Cn" and regex.match(r"[\p{L}\p{N}]", c)]
+    pairs = {b"a" + bytes([b]): 256 + b for b in range(256)}
+    library = tiktoken.Encoding("kinds", pat_str=r"[\p{L}\p{N}]+|[^\p{L}\p{N}]", special_tokens={},
+                                mergeable_ranks={bytes([b]): b for b in range(256)} | pairs)
+    return "".join(c for c in recent if library.encode_ordinary("a" + c)[0] < 256)
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary; it travels to tasks as its ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.pattern = pattern
+        self.newer = newer_letters()
         self._ready = False
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "pattern": self.pattern, "_ready": False}
+        return {"ranks": self.ranks, "pattern": self.pattern, "newer": self.newer, "_ready": False}
+
+    def _split(self, text: str) -> list[str]:
+        """The pieces of a text.  Letters that are too new count as symbols: another
+        character without a kind stands for them while the text is split."""
+        if not self._newer or self._newer.isdisjoint(text):
+            return self._split_wide(text)
+        pieces, at = [], 0
+        for piece in self._split_wide(text.translate(self._symbols)):
+            pieces.append(text[at:at + len(piece)])
+            at += len(piece)
+        return pieces
 
     def _prepare(self) -> None:
-        self._split = regex.compile(self.pattern).findall
+        self._split_wide = regex.compile(self.pattern).findall
+        self._newer = frozenset(self.newer)
+        self._symbols = dict.fromkeys(map(ord, self.newer), "\ue000")
         # The standard library's engine is faster, but only for single-byte classes.
         letters, digits = (
             "".join(re.escape(chr(c)) for c in range(256) if regex.match(kind, chr(c)))

@@ -235,12 +235,16 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     links = _cluster_links(sets, clusters, percent, block)
     groups = components(links)
 
-    classes = measured.join(groups, measured["name"] == groups["node"], "left").withColumn(
+    # Documents that cannot have a partner have no name and take no part in the joins,
+    # which would gather them all under the missing name.
+    classes = measured.where("name is not null").join(
+        groups, F.col("name") == groups["node"], "left").withColumn(
         "group", F.coalesce("component", "name"))
-    least = classes.where("group is not null").groupBy("group").agg(F.min("id").alias("least"))
-    return classes.join(least, "group", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("least", "id").alias("component_id"))
+    least = classes.groupBy("group").agg(F.min("id").alias("least"))
+    grouped = classes.join(least, "group").select("id", "n", F.coalesce("least", "id").alias("least"))
+    alone = measured.where("name is null").select("id", "n", F.col("id").alias("least"))
+    return grouped.union(alone).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("least").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

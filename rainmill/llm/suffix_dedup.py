@@ -34,10 +34,11 @@ from rainmill.llm.suffix_sort import suffix_order
 LENGTH = 400
 #: Bytes of the stretch that names a position.
 STRETCH = 32
-#: Suspected bytes for which one more shard is made.
-SHARD_BYTES = 1 << 24
+#: Bytes of segments that one task sorts on average; sorting takes about 100 times as much
+#: memory.
+SHARD_BYTES = 1 << 21
 #: Bytes of distinct segments under one stretch that a shard takes at most.
-STRETCH_BYTES = 1 << 22
+STRETCH_BYTES = 1 << 21
 
 
 def segments(data: np.ndarray, length: int, stretch: int) -> tuple[np.ndarray, ...]:
@@ -204,11 +205,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, stretch: int =
     crowded = F.broadcast(distinct.groupBy("key").agg(
         F.sum(F.col("windows") + length - 1).alias("size")).where(F.col("size") > stretch_bytes))
     search = _shard(length)
+    to_sort = distinct.agg(F.sum(F.col("windows") + length - 1)).first()[0] or 0
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return search(batches)
 
-    singles = (distinct.join(crowded, "key", "left_anti").withColumn("shard", F.pmod("key", F.lit(size // SHARD_BYTES + 1)))
+    singles = (distinct.join(crowded, "key", "left_anti").withColumn("shard", F.pmod("key", F.lit(to_sort // SHARD_BYTES + 1)))
                .groupBy("shard").applyInArrow(shard, "name long, first long, n long")
                .unionByName(_unique_by_hash(distinct.join(crowded, "key", "left_semi"), length))
                .groupBy("name").agg(F.collect_list(F.struct("first", "n")).alias("singles")))
