@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainmill.operators import usage as U
 from rainmill.plans._common import output_dir, tables
-from rainmill.sources.tables import publish
+from rainmill.session import work_dir
+from rainmill.sources.versions import publish, read_published
 
 REPORT_AS_OF = "2026-10-31 00:00:00"
 REPORT_DAYS = 30
@@ -70,8 +71,10 @@ def usage_report(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF,
     """The thirty-day usage report.
 
     Writes the intervals, totals and extremes (with the two summary lines)
-    under ``out_dir``, publishes the chart data to ``report_dir`` replacing
-    the previous report, and returns the chart data.
+    under ``out_dir``, publishes the chart data to ``report_dir`` in place of
+    the previous report, and returns the chart data.  Without ``report_dir`` the
+    report goes to ``usage_report`` in the shared working folder, always the same
+    place.  Read it with ``sources.read_published``.
     """
     out = output_dir(spark, out_dir, "usage_report")
     intervals = usage_intervals(spark, base_dir, as_of, days)
@@ -83,6 +86,5 @@ def usage_report(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF,
     extremes.join(U.summary_lines(extremes), "kind") \
         .write.parquet(f"{out}/extremes")
     ranking = U.usage_ranking(spark.read.parquet(f"{out}/totals"))
-    publish(ranking, report_dir or f"{out}/published")
-    return spark.read.parquet(report_dir or f"{out}/published") \
-        .select("rank", "label", "device_id", "lat", "lon", "sp_on_duration")
+    report = publish(ranking, report_dir or f"{work_dir(spark)}/rainmill/usage_report")
+    return read_published(spark, report).select("rank", "label", "device_id", "lat", "lon", "sp_on_duration")

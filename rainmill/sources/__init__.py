@@ -1,5 +1,6 @@
 """Table sources and sinks."""
 
-from rainmill.sources.tables import publish, read_table, table_path, write_table
+from rainmill.sources.tables import read_table, table_path, write_table
+from rainmill.sources.versions import KeyedStore, publish, read_published
 
-__all__ = ["publish", "read_table", "table_path", "write_table"]
+__all__ = ["KeyedStore", "publish", "read_published", "read_table", "table_path", "write_table"]

@@ -29,13 +29,3 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def publish(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Publish a report at a fixed location, replacing the previous report
-    there (the one output that is meant to be replaced on every run)."""
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.format(fmt).save(path)
-    return path

@@ -1,5 +1,5 @@
 """Continuous versions of the ingest, decode, audit, snapshot, interval,
-window-mean and control jobs.  Each job reads a stored table as a stream
+window-mean, keyed storage and control jobs.  Each job reads a stored table as a stream
 (new files are new input), keeps its progress and state in a checkpoint under
 the shared working folder, and survives stop and restart without losing or
 repeating output."""
@@ -7,11 +7,11 @@ repeating output."""
 from rainmill.streaming.jobs import (
     stream_command_audit, stream_control_cycles, stream_decode_batches,
     stream_ingest_device_messages, stream_latest_state_snapshot, stream_on_intervals,
-    stream_sensor_window_means,
+    stream_sensor_window_means, stream_upsert_readings,
 )
 
 __all__ = [
     "stream_command_audit", "stream_control_cycles", "stream_decode_batches",
     "stream_ingest_device_messages", "stream_latest_state_snapshot", "stream_on_intervals",
-    "stream_sensor_window_means",
+    "stream_sensor_window_means", "stream_upsert_readings",
 ]
