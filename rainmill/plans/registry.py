@@ -14,8 +14,7 @@ from rainmill.operators import control as C
 from rainmill.operators.latest import latest_as_of, resolve_last_write
 from rainmill.operators.sequence import previous_row
 from rainmill.plans._common import output_dir, tables
-from rainmill.sources.storage import scan_time_range
-from rainmill.sources.tables import write_table
+from rainmill.sources.storage import read_days, scan_time_range, write_by_day
 
 STATE_AS_OF = "2026-10-15 12:00:00"
 FLEET_AS_OF = "2026-10-31 00:00:00"
@@ -88,8 +87,7 @@ def _compact(spark: SparkSession, base_dir: str, name: str, columns: list[str],
              out_dir: str | None, label: str) -> DataFrame:
     (log,) = tables(spark, base_dir, name)
     out = output_dir(spark, out_dir, label)
-    write_table(resolve_last_write(log).select(*columns), out)
-    return spark.read.parquet(out)
+    return read_days(spark, write_by_day(resolve_last_write(log).select(*columns), out))
 
 
 def compact_soil_readings(spark: SparkSession, base_dir: str,

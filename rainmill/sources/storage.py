@@ -28,6 +28,28 @@ def read_resolved(spark: SparkSession, path: str, keys: tuple[str, ...] = ("devi
     return resolve_last_write(spark.read.parquet(path), keys, seq)
 
 
+def write_by_day(rows: DataFrame, path: str, ts_col: str = "ts") -> str:
+    """Write rows in a folder per UTC day, in order of time, for ``read_days``.
+
+    Time ranges fill the files evenly, so a busy day spreads over several, and the
+    order inside a file lets a scan skip what lies outside its range.
+    """
+    (rows.withColumn("day", F.to_date(ts_col)).repartitionByRange("day", ts_col)
+     .sortWithinPartitions("day", ts_col).write.partitionBy("day").parquet(path))
+    return path
+
+
+def read_days(spark: SparkSession, path: str, start: str | None = None, end: str | None = None,
+              ts_col: str = "ts") -> DataFrame:
+    """Rows written by ``write_by_day`` with start <= ts <= end, or ts = start with no end;
+    all rows without ``start``.  Only the folders of the days in question are read."""
+    rows = spark.read.parquet(path)
+    if start is not None:
+        days = [F.to_date(F.lit(t).cast("timestamp")) for t in (start, end or start)]
+        rows = scan_time_range(rows.where(F.col("day").between(*days)), start, end, ts_col)
+    return rows.drop("day")
+
+
 def scan_time_range(df: DataFrame, start: str, end: str | None = None, ts_col: str = "ts",
                     latest: bool = False, key: str = "device_id", seq: str = "seq") -> DataFrame:
     """Rows with start <= ts <= end (both inclusive), or ts == start with no end.

@@ -10,10 +10,12 @@ from datetime import datetime as T
 
 from pyspark import cloudpickle
 
+from conftest import data_dir
+from jobs import job
 from rainmill.operators.messages import provision_messages
 from rainmill.operators.weather import fetch_weather, parse_responses
 from rainmill.schemas import TABLES
-from rainmill.sources.storage import append_rows, read_resolved, scan_time_range
+from rainmill.sources.storage import append_rows, read_days, read_resolved, scan_time_range
 
 # The fake provider below runs in Python workers that cannot import this file.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,3 +65,14 @@ def test_fetch_weather_once_per_location(spark):
     got = parse_responses(fetch_weather(coords, fake_provider, "2024-01-01 00:00:00")).collect()
     by_place = {(r.lat, r.lon): (r.weather_ok, r.temperature, r.humidity) for r in got}
     assert by_place == {(10.0, 20.0): (True, 60.0, 20.0), (-5.0, 1.0): (False, 0.0, 0.0)}
+
+
+def test_a_short_range_reads_one_day_of_the_compacted_log(spark, tmp_path):
+    base, out = data_dir("sf0.01"), str(tmp_path / "states")
+    whole = job("compact_state_log")(spark, base, out_dir=out)
+    start, end = "2026-10-01 00:00:00", "2026-10-01 00:15:00"
+    found = read_days(spark, out, start, end)
+    expected = whole.where(f"ts BETWEEN timestamp '{start}' AND timestamp '{end}'")
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).isEmpty()
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in scan and "GreaterThanOrEqual(ts" in scan
