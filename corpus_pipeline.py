@@ -21,6 +21,10 @@ from rainmill.llm.quality import filter_documents
 from rainmill.llm.rows import stored
 
 
+#: Words of a benchmark passage that may stay in a document which it covers little of.
+LONGEST_PASSAGE = 100
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the current quality policy."""
     return filter_documents(docs)
@@ -32,8 +36,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that benchmark passages cover too much of."""
-    return decontaminate(docs, stored(spark, base_dir, "benchmark"))
+    """Drop documents that benchmark passages cover too much of, and cut passages of over
+    ``LONGEST_PASSAGE`` words out of the others."""
+    return decontaminate(docs, stored(spark, base_dir, "benchmark"), longest=LONGEST_PASSAGE)
 
 
 def anonymous_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_fetch_weather_once_per_location(spark):
 def test_a_short_range_reads_one_day_of_the_compacted_log(spark, tmp_path):
     base, out = data_dir("sf0.01"), str(tmp_path / "states")
     whole = job("compact_state_log")(spark, base, out_dir=out)
-    start, end = "2026-10-01 00:00:00", "2026-10-01 00:15:00"
+    start, end = "2026-10-05 06:00:00", "2026-10-05 18:00:00"
     found = read_days(spark, out, start, end)
     expected = whole.where(f"ts BETWEEN timestamp '{start}' AND timestamp '{end}'")
     assert found.count() == expected.count() > 0 and found.exceptAll(expected).isEmpty()
