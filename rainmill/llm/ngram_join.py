@@ -32,6 +32,8 @@ PERCENT = 85
 #: Documents of a cluster that one task holds from either side.
 BLOCK_DOCS = 2048
 GROUPS, LEAF = 32, 16
+#: Texts whose sets a task holds at a time.
+SLICE = 512
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -188,7 +190,7 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return partial_sketch((shingles(t.as_py() or b"", words) for b in batches
-                               for t in b.column(0).cast(pa.binary())), cells, depth=1)
+                               for t in b.column(0).cast(pa.binary())), cells, depth=1, at_once=1 << 20)
 
     shared = spark.sparkContext.broadcast(merge_sketches(
         texts.select("text").mapInArrow(sketch, "row int, block int, cells binary"), cells, depth=1))
@@ -198,7 +200,8 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = shared.value.repeated
-        for batch in batches:
+        # A set takes more room than its text, so only a few are held at a time.
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, len(b), SLICE)):
             counts, names, sets = [], [], []
             for text in batch.column(1).cast(pa.binary()):
                 grams = shingles(text.as_py() or b"", words)
