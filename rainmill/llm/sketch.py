@@ -36,15 +36,15 @@ def _cells(keys: np.ndarray, row: int, cells: int) -> np.ndarray:
 
 
 def partial_sketch(keys: Iterable[np.ndarray], cells: int,
-                   depth: int = DEPTH, at_once: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Sketch one task's keys in ``depth`` rows (one or two), ``at_once`` of them at a time.
-    A cell hit more than once is listed twice."""
+                   depth: int = DEPTH) -> Iterator[pa.RecordBatch]:
+    """Sketch one task's keys in ``depth`` rows (one or two).  A cell hit more than once
+    is listed twice."""
     held: list[np.ndarray] = []
     size = 0
     for part in keys:
         held.append(part)
         size += len(part)
-        if size >= at_once:
+        if size >= 1 << 22:
             yield from _packed(np.concatenate(held), cells, depth)
             held, size = [], 0
     if size:
