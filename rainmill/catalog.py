@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from rainmill import streaming
 from rainmill.plans import (
-    audit, control, fleet, ingest, moisture, readings, recovery, registry, replay, usage,
+    audit, control, fleet, ingest, locations, moisture, readings, recovery, registry, replay, usage,
 )
 
-_MODULES = (control, replay, usage, ingest, audit, fleet, registry, readings, moisture, recovery, streaming)
+_MODULES = (control, replay, usage, ingest, audit, fleet, registry, readings, moisture, locations,
+            recovery, streaming)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -66,3 +66,14 @@ def json_text(parsed: Column, path: str) -> Column:
     """The value when it is a JSON string, else null."""
     return F.when(json_type(parsed, path) == "STRING",
                   F.try_variant_get(parsed, f"$.{path}", "string"))
+
+
+def json_members(objects: DataFrame, name: str) -> DataFrame:
+    """One row per member of the JSON objects in the VARIANT column ``name``: the other
+    columns, the member's ``key``, its ``value`` and the ``json_type`` of that."""
+    members = objects.withColumnRenamed(name, "_object").lateralJoin(
+        objects.sparkSession.tvf.variant_explode(F.col("_object").outer()))
+    kind = F.schema_of_variant("value")
+    named = F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN"), F.lower(kind)) \
+        .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    return members.drop("_object", "pos").withColumn("json_type", named)

@@ -199,6 +199,25 @@ def daily_usage(intervals: DataFrame) -> DataFrame:
             .agg(F.sum("secs").alias("on_seconds"), F.count(F.lit(1)).alias("intervals")))
 
 
+def use_beside_conditions(usage: DataFrame, readings: DataFrame) -> DataFrame:
+    """ON time per sprinkler and UTC day beside the zone's soil and weather of that day.
+
+    ``usage`` is the result of ``daily_usage``; ``readings`` holds device_id (the zone's
+    sprinkler), ts, the soil values and the columns of ``attach_weather``.  A day with only
+    one of the two gets 0 seconds, or 0 readings and null means.  Means skip null and NaN.
+    """
+    means = {"moisture_mean": "soil_moisture", "soil_temp_mean": "soil_temperature",
+             "air_temp_mean": "temperature", "humidity_mean": "humidity"}
+    # A failed lookup reads 0 and 0; a successful one that lacks a value leaves it null.
+    failed = ~F.col("weather_ok") & F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
+    conditions = readings.groupBy("device_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(failed).alias("weather_failed"),
+        *[F.avg(F.when(~F.isnan(c), F.col(c))).alias(n) for n, c in means.items()])
+    both = usage.select("device_id", "day", "on_seconds").join(conditions, ["device_id", "day"], "full")
+    return both.fillna(0, ["on_seconds", "readings", "weather_failed"]).select(
+        "device_id", "day", "on_seconds", "readings", "weather_failed", *means)
+
+
 def switch_counts(intervals: DataFrame, short_seconds: float = 300.0) -> DataFrame:
     """Per sprinkler and start day: starts, closed ones, longest, short runs."""
     closed = ~F.col("is_open")

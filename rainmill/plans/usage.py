@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainmill.operators import usage as U
+from rainmill.operators.weather import attach_weather, weather_periods
 from rainmill.plans._common import output_dir, tables
+from rainmill.plans.registry import registered_readings
 from rainmill.session import work_dir
 from rainmill.sources.versions import publish, read_published
 
@@ -60,6 +63,18 @@ def daily_usage_by_sprinkler(spark: SparkSession, base_dir: str, as_of: str = RE
     return U.daily_usage(usage_intervals(spark, base_dir, as_of, days))
 
 
+def water_use_vs_conditions(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF,
+                            days: int = REPORT_DAYS) -> DataFrame:
+    """Each sprinkler's daily ON time beside its zone's soil and weather over the report
+    window, which shows whether irrigation follows need."""
+    readings, prov, weather = tables(spark, base_dir, "soil_readings", "sensor_provisions", "weather_responses")
+    registered = registered_readings(U.window_rows(readings, as_of, days), prov)
+    zones = registered.where("mapped_sprinkler_id IS NOT NULL").select(
+        F.col("mapped_sprinkler_id").alias("device_id"), "ts", "soil_moisture", "soil_temperature", "lat", "lon")
+    conditions = attach_weather(zones, weather_periods(weather), F.col("ts"), until=F.lit(as_of).cast("timestamp"))
+    return U.use_beside_conditions(daily_usage_by_sprinkler(spark, base_dir, as_of, days), conditions)
+
+
 def sprinkler_switch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Starts, closed runs, longest run and short runs per sprinkler and day."""
     return U.switch_counts(U.on_intervals(_states(spark, base_dir)))
