@@ -81,7 +81,8 @@ def lookup_places(places: DataFrame, radius: float) -> DataFrame:
     """
     if not radius > 0:
         raise ValueError("radius must be greater than 0")
-    chord = 2 * EARTH_KM * math.sin(min(radius / (2 * EARTH_KM), math.pi / 2))
+    # A millimetre more, so that rounding does not part places at exactly the radius.
+    chord = 2 * EARTH_KM * math.sin(min(radius / (2 * EARTH_KM), math.pi / 2)) + 1e-6
     work_dir(places.sparkSession)
     points = on_sphere(places, chord / math.sqrt(3)).withColumn("turn", F.xxhash64("lat", "lon")).checkpoint()
     order = ["turn", "lat", "lon", "x", "y", "z", *CELL]
