@@ -64,11 +64,11 @@ def registration_periods(provisions: DataFrame) -> DataFrame:
 
 
 def attach_registration(rows: DataFrame, periods: DataFrame, at: Column,
-                        until: Column | None = None) -> DataFrame:
+                        until: Column | None = None, day: str | None = None) -> DataFrame:
     """Each row with the registration of its exact device_id in force at ``at``;
-    rows without one are left out.  ``until``: see ``attach_in_force``."""
+    rows without one are left out.  ``until``, ``day``: see ``attach_in_force``."""
     found = attach_in_force(rows, periods, {"device_id": "device_id"}, at, "valid_from",
-                            ["mapped_sprinkler_id", "lat", "lon"], "_registration", "valid_to", until)
+                            ["mapped_sprinkler_id", "lat", "lon"], "_registration", "valid_to", until, day)
     return found.where("_registration is not null").select(*rows.columns, "_registration.*")
 
 

@@ -128,7 +128,8 @@ def last_value_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def attach_in_force(events: DataFrame, periods: DataFrame, keys: dict[str, str], at: Column,
                     start: str, values: Sequence[str], out: str = "in_force",
-                    end: str | None = None, until: Column | None = None) -> DataFrame:
+                    end: str | None = None, until: Column | None = None,
+                    day: str | None = None) -> DataFrame:
     """Add ``out``, a struct of ``values``: the row of ``periods`` in force at ``at``.
 
     ``keys`` maps event columns to period columns.  The row in force is the one
@@ -139,7 +140,8 @@ def attach_in_force(events: DataFrame, periods: DataFrame, keys: dict[str, str],
     Each period is listed once per UTC day that it covers, up to ``until``, which no
     event may exceed (without it, the events are read once more for their latest time).
     Events join on key and day, so they are shuffled once at most, and each meets only
-    the periods of its own day, however long the key's history is.
+    the periods of its own day, however long the key's history is.  ``day`` names an event
+    column with the UTC date of ``at``: events partitioned by key and that column stay in place.
     """
     until = events.select(F.max(at)).scalar() if until is None else until
     known = periods.dropna(subset=[*keys.values(), start])
@@ -150,9 +152,12 @@ def attach_in_force(events: DataFrame, periods: DataFrame, keys: dict[str, str],
     by_day = known.where(F.col(start) <= until).select(
         *[F.col(c).alias(n) for n, c in zip(names, keys.values())],
         F.col(start).alias("_from"), F.col(end).alias("_to"), F.struct(*values).alias(out),
-        F.explode(F.sequence(F.to_date(start), F.to_date(F.least(end, until)))).alias("_day"))
+        F.explode(F.sequence(F.to_date(start), F.to_date(F.least(end, until)))).alias("_in_force_day"))
     same = [F.col(c) == F.col(n) for c, n in zip(keys, names)]
-    found = events.join(by_day, reduce(lambda a, b: a & b, same) & (F.to_date(at) == F.col("_day")) & (
+    same.append((F.to_date(at) if day is None else F.col(day)) == F.col("_in_force_day"))
+    # Size estimates do not see how often a period is listed, so without the hint the whole
+    # list could pass through the driver to every executor.
+    found = events.join(by_day.hint("merge"), reduce(lambda a, b: a & b, same) & (
         at >= F.col("_from")) & (F.col("_to").isNull() | (at < F.col("_to"))), "left")
     return found.select(*events.columns, out)
 

@@ -51,14 +51,15 @@ def weather_periods(weather: DataFrame) -> DataFrame:
 
 
 def attach_weather(points: DataFrame, periods: DataFrame, at: Column,
-                   lat: str = "lat", lon: str = "lon", until: Column | None = None) -> DataFrame:
+                   lat: str = "lat", lon: str = "lon", until: Column | None = None,
+                   day: str | None = None) -> DataFrame:
     """Attach the weather in force at ``at`` for each point's location.
 
     No point is lost: a location with no response, or a null coordinate, gets
-    0 and 0 and ``weather_ok`` false.  ``until``: see ``attach_in_force``.
+    0 and 0 and ``weather_ok`` false.  ``until``, ``day``: see ``attach_in_force``.
     """
     found = attach_in_force(points, periods, {lat: "lat", lon: "lon"}, at, "fetched_at",
-                            ["temperature", "humidity", "weather_ok"], "_weather", "valid_to", until)
+                            ["temperature", "humidity", "weather_ok"], "_weather", "valid_to", until, day)
     known = F.col("_weather").isNotNull()
     return found.select(
         *points.columns,

@@ -57,10 +57,12 @@ def sensor_registration_periods(spark: SparkSession, base_dir: str) -> DataFrame
 
 def registered_readings(readings: DataFrame, prov: DataFrame) -> DataFrame:
     """Stored readings, one per device and second, with the registration in force then."""
-    needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature")
-    resolved = resolve_last_write(needed)
+    # One shuffle by sensor and day serves both steps.
+    needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature",
+                             F.to_date("ts").alias("_day")).repartition("device_id", "_day")
+    resolved = resolve_last_write(needed, ("device_id", "_day", "ts"))
     return C.attach_registration(resolved, C.registration_periods(prov), F.col("ts"),
-                                 readings.select(F.max("ts")).scalar())
+                                 readings.select(F.max("ts")).scalar(), "_day").drop("_day")
 
 
 def enrich_readings_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from jobs import job
 from rainmill.functions.json import is_json_object
 from rainmill.functions.text import numeric_suffix
 from rainmill.operators import messages as M
@@ -55,3 +58,13 @@ def test_exported_provisions_route_back_to_the_stored_rows(spark, make_tables):
     classified = M.classify_messages(messages)
     assert [tuple(r) for r in M.typed_registrations(classified).orderBy("seq").collect()] == sensors
     assert [tuple(r) for r in M.typed_states(classified).collect()] == states
+
+
+@pytest.mark.parametrize("name", [
+    "approx_moisture_quantiles_by_zone"])
+def test_periods_listed_by_day_are_not_broadcast(spark, name):
+    df = job(name)(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_key0" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
