@@ -64,7 +64,8 @@ def test_exported_provisions_route_back_to_the_stored_rows(spark, make_tables):
     "approx_moisture_quantiles_by_zone",
     "daily_zone_conditions",
     "forecast_zone_moisture",
-    "irrigation_response"])
+    "irrigation_response",
+    "sensor_reading_drift"])
 def test_periods_listed_by_day_are_not_broadcast(spark, name):
     df = job(name)(spark, data_dir("sf0.001"))
     df.collect()
