@@ -65,7 +65,8 @@ def test_exported_provisions_route_back_to_the_stored_rows(spark, make_tables):
     "daily_zone_conditions",
     "forecast_zone_moisture",
     "irrigation_response",
-    "sensor_reading_drift"])
+    "sensor_reading_drift",
+    "sprinkler_water_volume"])
 def test_periods_listed_by_day_are_not_broadcast(spark, name):
     df = job(name)(spark, data_dir("sf0.001"))
     df.collect()
