@@ -73,3 +73,11 @@ def test_periods_listed_by_day_are_not_broadcast(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "_key0" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_cycles_and_registrations_are_not_broadcast(spark):
+    df = job("cycle_weather_rows")(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_salt" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
