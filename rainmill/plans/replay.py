@@ -30,41 +30,42 @@ def window_scores(readings: DataFrame, prov: DataFrame, weather: DataFrame,
     """Zone score per sprinkler and window, with the previous window's score.
 
     Readings are reduced per (device, window) before any join, so the
-    registration and weather joins see one row per sensor and window.
+    registration and weather joins see one row per sensor and window.  They are
+    shuffled three times: by sensor and day up to the registration, by place and day for
+    the weather, by sprinkler and day for the scores and their order.
     """
     micros = window_seconds * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros("ts") / micros) * micros)
-    needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature")
-    per_sensor = (resolve_last_write(needed)
+    length = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))
+    needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature",
+                             F.to_date(start + length).alias("_day")).repartition("device_id", "_day")
+    per_sensor = (resolve_last_write(needed, ("device_id", "_day", "ts"))
                   .withColumn("window_start", start)
-                  .groupBy("device_id", "window_start")
+                  .groupBy("device_id", "_day", "window_start")
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.sum(_clean("soil_moisture")).alias("m_sum"),
                        F.count(_clean("soil_moisture")).alias("m_cnt"),
                        F.sum(_clean("soil_temperature")).alias("t_sum"),
-                       F.count(_clean("soil_temperature")).alias("t_cnt"))
-                  .withColumn("window_end",
-                              F.col("window_start") + F.make_dt_interval(
-                                  F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))))
-    at = F.col("window_end")
-    until = readings.select(F.max("ts")).scalar() + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))
-    with_reg = C.attach_registration(per_sensor, C.registration_periods(prov), at, until)
-    with_reg = with_reg.where(F.col("mapped_sprinkler_id").isNotNull())
-    enriched = attach_weather(with_reg, weather_periods(weather), at, until=until)
+                       F.count(_clean("soil_temperature")).alias("t_cnt")))
+    at = F.col("window_start") + length
+    until = readings.select(F.max("ts")).scalar() + length
+    with_reg = C.attach_registration(per_sensor, C.registration_periods(prov), at, until, "_day")
+    with_reg = with_reg.where(F.col("mapped_sprinkler_id").isNotNull()).drop("device_id") \
+        .withColumnRenamed("mapped_sprinkler_id", "device_id")
+    enriched = attach_weather(with_reg, weather_periods(weather), at, until=until, day="_day")
     temp_ok = F.col("temperature").isNotNull() & ~F.isnan("temperature")
     hum_ok = F.col("humidity").isNotNull() & ~F.isnan("humidity")
-    zone = (enriched.groupBy(F.col("mapped_sprinkler_id").alias("device_id"),
-                             "window_start", "window_end")
+    zone = (enriched.drop("lat", "lon", "weather_ok").repartition("device_id", "_day")
+            .groupBy("device_id", "_day", "window_start")
             .agg((F.sum("m_sum") / F.sum("m_cnt")).alias("moisture_mean"),
                  (F.sum("t_sum") / F.sum("t_cnt")).alias("soil_temp_mean"),
                  (F.sum(F.when(temp_ok, F.col("temperature") * F.col("n")))
                   / F.sum(F.when(temp_ok, F.col("n")))).alias("air_temp_mean"),
                  (F.sum(F.when(hum_ok, F.col("humidity") * F.col("n")))
                   / F.sum(F.when(hum_ok, F.col("n")))).alias("humidity_mean")))
-    scored = zone.select("device_id", "window_start", "window_end",
+    scored = zone.select("device_id", "_day", "window_start", at.alias("window_end"),
                          C.score([F.col(m) for m in C.MEANS]).alias("score"))
-    return previous_row(scored, ["device_id"], ["window_start"], ["score"])
+    return previous_row(scored, ["device_id"], ["window_start"], ["score"], bucket="_day")
 
 
 def _stored_scores(spark: SparkSession, base_dir: str, window_seconds: int) -> DataFrame:

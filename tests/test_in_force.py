@@ -81,3 +81,15 @@ def test_cycles_and_registrations_are_not_broadcast(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "_salt" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_backfill_shuffles_readings_three_times(spark):
+    plan = job("replay_control_cycles")(spark, data_dir("sf0.001"))._jdf.queryExecution() \
+        .executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "FileScan" in line and "soil_moisture" in line)
+    depth, shuffles = plan[at].index("FileScan"), 0
+    for line in reversed(plan[:at]):
+        node = len(line) - len(line.lstrip(" :+-"))
+        if node < depth:
+            depth, shuffles = node, shuffles + line[node:].startswith("Exchange")
+    assert shuffles == 3
