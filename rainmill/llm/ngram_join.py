@@ -3,8 +3,9 @@
 1. A count-min sketch of all n-grams tells which occur in one document only.  A
    document with too many of those cannot be similar to any other and is done.
 2. The rest is routed: n-grams are dealt into parts, and two similar documents have
-   at least one equal part among their few smallest.  Documents that share parts,
-   directly or in a chain, form a cluster; links never leave it.
+   at least one equal part among their few rarest.  Documents that share such parts,
+   directly or in a chain, form a cluster; links never leave it.  Parts that many
+   documents have would chain unlike ones, into clusters that outgrow the corpus.
 3. Within a cluster, n-grams are hashed to groups and the counts per group are points
    in an R-tree.  The overlap of two sets is at most the sum of the smaller counts,
    and no more than that with a node's largest counts, so whole branches are ruled
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from rainmill.llm.components import components, stored_once
 from rainmill.llm.hashing import mixed, window_hashes, word_hashes, word_spans
@@ -58,27 +59,26 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def routes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two similar sets share at least one.
+def parts(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """A set's parts as (band, spare, keys): similar sets share a key of one band, even
+    if each leaves out its ``spare`` commonest ones there.
 
     With a union of u, similar sets differ in (1 - percent/100) u n-grams at most.
-    These spoil no more than as many parts, so of the parts in order of their hashes
-    the first so many plus one must contain a common one.  A set's parts depend on a
-    band of sizes; a set joins its own band and the one below.
+    These spoil no more than as many parts, so of the parts in any order that all sets
+    agree on, the first so many plus one must contain a common one.  A set's parts depend
+    on a band of sizes; a set joins its own band and the one below.
     """
     bands = _bands(percent)
     own = int(np.searchsorted(bands, len(grams), "right")) - 1
-    keys = []
     for band in {own, max(own - 1, 0)}:
-        parts = max(64, int(bands[band]) // 3)
-        part = (mixed(grams + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
+        count = max(64, int(bands[band]) // 3)
+        part = (mixed(grams + np.uint64(1)) % np.uint64(count)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         begins = np.flatnonzero(np.diff(part[order], prepend=-1))
         # The sum of mixed members stands for the part.
         sums = np.add.reduceat(mixed(grams[order] ^ np.uint64(band + 1)), begins)
         differ = int((bands[band + 1] - 1) * (100 - percent) // percent)
-        keys.append(np.sort(mixed(sums))[:differ + 1])
-    return np.concatenate(keys)
+        yield band, len(sums) - differ - 1, mixed(sums)
 
 
 class CountTree:
@@ -144,6 +144,29 @@ def spanning_links(left: list[np.ndarray], right: list[np.ndarray] | None,
     return links
 
 
+def _shared_parts(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) that connect, directly or in a chain, all sets with a common part
+    among their rarest."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, len(b), SLICE)):
+            dealt = [(name, *part) for name, grams in zip(batch.column(0).to_numpy(), batch.column(1))
+                     for part in parts(np.frombuffer(grams.as_py(), np.uint64), percent)]
+            names, bands, spare, keys = zip(*dealt)
+            lengths = [len(k) for k in keys]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(np.array(names, np.int64), lengths)),
+                pa.array(np.repeat(np.array(bands, np.int32), lengths)),
+                pa.array(np.repeat(np.array(spare, np.int32), lengths)),
+                pa.array(np.concatenate(keys).view(np.int64))], ["name", "band", "spare", "key"])
+
+    same = Window.partitionBy("key")
+    commonest = Window.partitionBy("name", "band").orderBy(F.desc("n"), "key")
+    rare = (sets.mapInArrow(deal, "name long, band int, spare int, key long")
+            .withColumn("n", F.count("*").over(same)).where("n > 1")
+            .withColumn("place", F.row_number().over(commonest)).where("place > spare"))
+    return rare.select(F.col("name").alias("u"), F.min("name").over(same).alias("v"))
+
+
 def _link_blocks(percent: int):
     def link(table: pa.Table) -> pa.Table:
         names = table["name"].to_numpy()
@@ -221,20 +244,7 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     sets = stored_once(measured.where("name is not null").groupBy("name").agg(
         F.first("grams").alias("grams")), "distinct-sets")
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [routes(np.frombuffer(s.as_py(), np.uint64), percent) for s in batch.column(1)]
-            lengths = [len(k) for k in keys]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(batch.column(0).to_numpy(), lengths)),
-                pa.array(np.concatenate(keys or [np.zeros(0, np.uint64)]).view(np.int64))],
-                ["name", "key"])
-
-    routed = sets.mapInArrow(route, "name long, key long")
-    hubs = routed.groupBy("key").agg(F.min("name").alias("hub"), F.count("*").alias("n")) \
-        .where("n > 1")
-    clusters = components(routed.join(hubs, "key").select(
-        F.col("name").alias("u"), F.col("hub").alias("v")))
+    clusters = components(_shared_parts(sets, percent))
     links = _cluster_links(sets, clusters, percent, block)
     groups = components(links)
 

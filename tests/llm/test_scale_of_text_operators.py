@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from rainmill.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, newer_letters
+from rainmill.llm import ngram_join
 from rainmill.llm.ngram_join import group_near_duplicates
 from rainmill.llm.personal_data import PersonalDataFinder
 
@@ -54,3 +55,16 @@ def test_documents_without_a_partner_stay_spread(spark):
             spark.conf.set(k, v)
     assert sum(sizes) == 4010 and max(sizes) < 2000
     assert groups.where("component_id <> doc_id").count() == 10
+
+
+def test_a_common_passage_does_not_bring_unlike_documents_together(spark, monkeypatch):
+    """Only near copies are compared, however many documents have the same notice."""
+    compared, link = [], ngram_join._cluster_links
+    monkeypatch.setattr(ngram_join, "_cluster_links", lambda sets, clusters, *rest: (
+        compared.append(clusters), link(sets, clusters, *rest))[1])
+    notice = " ".join(f"notice{i}" for i in range(40))
+    own = [" ".join(f"w{n}x{i}" for i in range(400)) for n in range(40)]
+    texts = [f"{text} {notice}{end}" for text in own for end in ("", " end")]
+    groups = group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i in range(80)}
+    assert {r["count"] for r in compared[0].groupBy("component").count().collect()} == {2}
