@@ -27,6 +27,7 @@ from rainmill.llm.components import components, stored_once
 from rainmill.llm.hashing import mixed, window_hashes, word_hashes, word_spans
 from rainmill.llm.rows import stored
 from rainmill.llm.sketch import cells_for, merge_sketches, partial_sketch
+from rainmill.session import fresh_dir, remove_dir
 
 WORDS = 4
 PERCENT = 85
@@ -238,11 +239,15 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
                 batch.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.int64()),
                 pa.array(sets, pa.binary())], ["id", "n", "name", "grams"])
 
-    measured = stored_once(texts.mapInArrow(
-        measure, f"id {kind}, n long, name long, grams binary"), "shingle-sets")
-
-    sets = stored_once(measured.where("name is not null").groupBy("name").agg(
+    # Copies of a set are stored until one of each is picked, which makes room for the rest.
+    path = fresh_dir(spark, "shingle-sets")
+    found = texts.mapInArrow(measure, f"id {kind}, n long, name long, grams binary")
+    found.write.parquet(path)
+    every = spark.read.schema(found.schema).parquet(path)
+    sets = stored_once(every.where("name is not null").groupBy("name").agg(
         F.first("grams").alias("grams")), "distinct-sets")
+    measured = stored_once(every.drop("grams"), "set-sizes")
+    remove_dir(spark, path)
 
     clusters = components(_shared_parts(sets, percent))
     links = _cluster_links(sets, clusters, percent, block)

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
 import regex
 import tiktoken
@@ -15,6 +16,7 @@ from rainmill.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, newer_letters
 from rainmill.llm import ngram_join
 from rainmill.llm.ngram_join import group_near_duplicates
 from rainmill.llm.personal_data import PersonalDataFinder
+from rainmill.session import work_dir
 
 
 def test_every_letter_is_split_as_the_library_does():
@@ -68,3 +70,14 @@ def test_a_common_passage_does_not_bring_unlike_documents_together(spark, monkey
     groups = group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i in range(80)}
     assert {r["count"] for r in compared[0].groupBy("component").count().collect()} == {2}
+
+
+def test_sets_of_copies_are_not_kept_on_disk(spark):
+    """Once one set of each kind is picked, those of its copies make room."""
+    def tables():
+        return {p for p in Path(work_dir(spark).removeprefix("file:")).glob("rainmill/*")}
+
+    before, text = tables(), " ".join(f"word{i}" for i in range(5000))
+    ngram_join.keep_one_per_group(spark.range(60).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")))
+    sets = [p for p in tables() - before if "grams" in spark.read.parquet(str(p)).columns]
+    assert sum(spark.read.parquet(str(p)).count() for p in sets) == 1
