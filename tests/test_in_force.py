@@ -14,6 +14,7 @@ from rainmill.functions.json import is_json_object
 from rainmill.functions.text import numeric_suffix
 from rainmill.operators import messages as M
 from rainmill.operators.sequence import attach_in_force
+from rainmill.operators.weather import split_by_weather
 from rainmill.plans.ingest import export_provision_messages
 
 
@@ -83,6 +84,32 @@ def test_cycles_and_registrations_are_not_broadcast(spark):
     assert joins and not any("Broadcast" in line for line in joins)
 
 
+def test_weather_rows_of_cycles_are_not_shuffled(spark):
+    plan = job("cycle_weather_rows")(spark, data_dir("sf0.001"))._jdf.queryExecution() \
+        .executedPlan().toString().splitlines()
+    joined = next(i for i, line in enumerate(plan) if "Join" in line)
+    assert "_salt" in plan[joined] and not any("Exchange" in line for line in plan[:joined])
+
+
+def test_stays_are_split_where_the_weather_changes(spark):
+    def at(hour: int) -> datetime:
+        return datetime(2026, 9, 1) + timedelta(hours=hour)
+
+    stays = spark.createDataFrame([(1, 1.0, 1.0, at(2), None), (2, 1.0, 1.0, at(7), at(9)),
+                                   (3, 2.0, 2.0, at(2), at(9)), (4, None, 1.0, at(2), at(9))],
+                                  "id int, lat double, lon double, valid_from timestamp, valid_to timestamp")
+    weather = spark.createDataFrame(
+        [(1.0, 1.0, at(5), at(8), 60.0, 40.0, True), (1.0, 1.0, at(8), None, None, 50.0, False)],
+        "lat double, lon double, fetched_at timestamp, valid_to timestamp, temperature double, "
+        "humidity double, weather_ok boolean")
+    parts = split_by_weather(stays.withColumn("_day", F.to_date("valid_from")), weather, F.lit(at(20)))
+    found = parts.select("id", "valid_from", "valid_to", "temperature", "humidity", "weather_ok")
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
+        (1, at(2), at(5), 0.0, 0.0, False), (1, at(5), at(8), 60.0, 40.0, True), (1, at(8), None, None, 50.0, False),
+        (2, at(7), at(8), 60.0, 40.0, True), (2, at(8), at(9), None, 50.0, False),
+        (3, at(2), at(9), 0.0, 0.0, False), (4, at(2), at(9), 0.0, 0.0, False)]
+
+
 def test_backfill_shuffles_readings_three_times(spark):
     plan = job("replay_control_cycles")(spark, data_dir("sf0.001"))._jdf.queryExecution() \
         .executedPlan().toString().splitlines()
