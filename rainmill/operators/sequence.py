stream_upsert_readings: compare deliveries once for the log and the store

Symptom: Each micro-batch was compared and sorted once for the change log and again for the store, and stored readings were read three times.
Evidence: Over 5.1 million readings it shuffled 878 MB, took 1,479 CPU seconds a GB and 0.81 GB of disk. Most of it joined keys that have one reading to summaries of themselves.
Fix: Deliveries of one device and time are compared in place and kept for both outputs. Only a micro-batch in which one key has over 65,536 deliveries is still compared in slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1563 -> 1022 s, shuffle 9.04 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 11.75 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 7099 -> 4687 s, shuffle 55.28 -> 20.35 GB, spill 21.32 -> 0.00 GB, read 50.38 -> 62.91 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 1684 -> 1000 s, shuffle 8.85 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 11.33 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -60,6 +60,11 @@ def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys, order, carry = list(keys), list(order), list(carry)
     cols = order + [c for c in carry if c not in order]
     packed = F.struct(*[F.col(c) for c in cols])
+    if isinstance(bucket, str) and bucket in keys:
+        # Every key is one slice, so nothing is carried across.
+        w = Window.partitionBy(*keys).orderBy(*order)
+        found = df.withColumn("_local", F.lead(packed).over(w) if forward else F.lag(packed).over(w))
+        return found.select(*df.columns, *[F.col("_local").getField(c).alias(prefix + c) for c in cols])
     if isinstance(bucket, str):
         # Slices already assigned by an earlier scan: keep its partitioning.
         b = df.withColumnRenamed(bucket, "_bucket") if bucket != "_bucket" else df
@@ -90,7 +95,8 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     ``order`` must be unique within a key.  The first row of a key gets nulls.
     ``bucket`` is a slice expression, or the name of a slice column kept by an
-    earlier scan (``keep_bucket``), whose partitioning is then reused.
+    earlier scan (``keep_bucket``), whose partitioning is then reused.  Where few rows
+    share a key, name one of the keys: each key is then scanned whole, without a join.
     """
     return _neighbour(df, keys, order, carry, bucket, False, prefix, keep_bucket)
 
