irrigation_response: sum moisture per zone and day, without a join

Symptom: Matching readings to sprinklers ran twice, once for the running sums and once for the summary of each hour, and that summary was nearly as large as the readings.
Evidence: Over 5.1 million readings the query shuffled 510 MB written and 707 MB read, and took 1,192 CPU seconds a GB.
Fix: The ranges around a watering are read at each midnight in them too, so sums per zone and day are enough and nothing is joined back. Soil temperature, which is not used, is no longer shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 762 s, shuffle 5.69 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.85 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 545 MB; at 6 GB of input CPU 5705 -> 2850 s, shuffle 35.34 -> 18.67 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 5.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 654 -> 512 MB; with hot keys, at 1 GB of input CPU 1237 -> 763 s, shuffle 4.95 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 545 MB.

@@ -29,21 +29,30 @@ def irrigation_response(waterings: DataFrame, moisture: DataFrame, span: Column)
     """Mean moisture of the zone in the ``span`` before and after each watering.
 
     ``waterings`` holds device_id, start_time and end_time.  Running counts and sums per
-    zone are read at the four ends of the two ranges, so waterings may overlap and no
-    reading is paired with any of them.
+    zone and day are read where a range starts, at each midnight in it and where it ends,
+    so waterings may overlap and no reading is paired with any of them.
     """
     start, end = F.col("start_time"), F.col("end_time")
-    ends = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(sign).alias("sign"), at.alias("at"))
-                     for side, sign, at in [("before", -1, start - span), ("before", 1, start),
-                                            ("after", -1, end), ("after", 1, end + span)]])
-    marks = waterings.select("device_id", "start_time", "end_time", F.explode(ends).alias("m")).select(
+
+    def marks_of(side: str, since: Column, until: Column) -> Column:
+        def mark(sign: int, day: Column, at: Column) -> Column:
+            return F.struct(F.lit(side).alias("side"), F.lit(sign).alias("sign"), day.alias("day"), at.alias("at"))
+
+        ends = F.transform(F.sequence(F.to_date(since), F.to_date(until)), lambda day: mark(
+            1, day, F.least(until, F.date_add(day, 1).cast("timestamp"))))
+        # A watering without a time keeps its row.
+        return F.concat(F.array(mark(-1, F.to_date(since), since)), F.coalesce(ends, F.array()))
+
+    marks = waterings.select("device_id", "start_time", "end_time", F.explode(F.concat(
+        marks_of("before", start - span, start), marks_of("after", end, end + span))).alias("m")).select(
         "device_id", "start_time", "end_time", "m.*", F.lit(0).alias("is_reading"))
-    readings = moisture.select("device_id", F.col("ts").alias("at"), F.lit(1).alias("is_reading"),
-                               F.col("moisture").cast(EXACT).alias("moisture"))
+    readings = moisture.select("device_id", F.to_date("ts").alias("day"), F.col("ts").alias("at"),
+                               F.lit(1).alias("is_reading"), F.col("moisture").cast(EXACT).alias("moisture"))
     # A mark comes before readings of its own instant: ranges include their start only.
     sums = running_sums_before(
-        marks.unionByName(readings, allowMissingColumns=True), ["device_id"], ["at", "is_reading"],
-        {"count": F.col("is_reading").cast("long"), "total": F.coalesce("moisture", F.lit(0).cast(EXACT))})
+        marks.unionByName(readings, allowMissingColumns=True), ["device_id", "day"], ["at", "is_reading"],
+        {"count": F.col("is_reading").cast("long"), "total": F.coalesce("moisture", F.lit(0).cast(EXACT))},
+        bucket="day")
 
     def between(side: str, value: str) -> Column:
         return F.sum(F.when(F.col("side") == side, F.col("sign") * F.col(value)))

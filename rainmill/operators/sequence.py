@@ -193,15 +193,20 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def running_sums_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                        sums: dict[str, Column], bucket: Column | None = None) -> DataFrame:
+                        sums: dict[str, Column], bucket: Column | str | None = None) -> DataFrame:
     """Add columns with the sums of values over all rows strictly before each row, per
     key; 0 before the first.
 
     ``sums`` maps the new names to the values.  The difference between two rows is the
     sum over what lies between them, so sums over many overlapping ranges cost two reads
-    each.  Values of whole-number or decimal type make it exact.
+    each.  Values of whole-number or decimal type make it exact.  ``bucket`` may name one
+    of the keys: each key is then scanned whole, without a join.
     """
     keys, order = list(keys), list(order)
+    if isinstance(bucket, str) and bucket in keys:
+        w = (Window.partitionBy(*keys).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumns({n: F.coalesce(F.sum(v).over(w), F.lit(0)) for n, v in sums.items()})
     b = df.withColumns({"_bucket": _default_bucket(order, df) if bucket is None else bucket,
                         **{f"_v_{n}": v for n, v in sums.items()}})
     w = (Window.partitionBy(*keys, "_bucket").orderBy(*order)

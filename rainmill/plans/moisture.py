@@ -19,7 +19,8 @@ def irrigation_response(spark: SparkSession, base_dir: str, hours: int = RESPONS
     sprinklers that run without wetting the soil."""
     states, readings, prov = tables(spark, base_dir, "sprinkler_states", "soil_readings", "sensor_provisions")
     waterings = U.on_intervals(states).where("NOT is_open")
-    return MO.irrigation_response(waterings, MO.zone_moisture(registered_readings(readings, prov)),
+    registered = registered_readings(readings, prov, ["soil_moisture"])
+    return MO.irrigation_response(waterings, MO.zone_moisture(registered),
                                   F.make_dt_interval(F.lit(0), F.lit(hours)))
 
 

@@ -7,6 +7,8 @@ to a new folder, never over the one being read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +57,12 @@ def sensor_registration_periods(spark: SparkSession, base_dir: str) -> DataFrame
         "device_id", "valid_from", "valid_to", "seq", "lat", "lon", "mapped_sprinkler_id")
 
 
-def registered_readings(readings: DataFrame, prov: DataFrame) -> DataFrame:
-    """Stored readings, one per device and second, with the registration in force then."""
+def registered_readings(readings: DataFrame, prov: DataFrame,
+                        values: Sequence[str] = ("soil_moisture", "soil_temperature")) -> DataFrame:
+    """Stored readings, one per device and second, with the registration in force then.
+    Only the ``values`` named are carried along."""
     # One shuffle by sensor and day serves both steps.
-    needed = readings.select("device_id", "ts", "seq", "soil_moisture", "soil_temperature",
+    needed = readings.select("device_id", "ts", "seq", *values,
                              F.to_date("ts").alias("_day")).repartition("device_id", "_day")
     resolved = resolve_last_write(needed, ("device_id", "_day", "ts"))
     return C.attach_registration(resolved, C.registration_periods(prov), F.col("ts"),
